@@ -52,6 +52,12 @@ class Refresh:
 
     # --- helpers ------------------------------------------------------------------------
 
+    def table(self, name: str) -> DataFrame:
+        """A written table with its columns in declared order (partition columns in place)."""
+        schema = {"orders": C.ORDERS_SCHEMA, "sales": C.SALES_SCHEMA, "gold_profit": C.GOLD_SCHEMA}.get(name)
+        df = self.store.read(name)
+        return df.select(*schema.fieldNames()) if schema is not None else df
+
     def source(self, name: str) -> DataFrame:
         return source_table(self.spark, self.source_dir, name)
 
@@ -84,7 +90,7 @@ class Refresh:
             else:
                 obs = self.store.replace(table, df)
             rec["rows"] = obs.get["rows"] if records is None else records
-        return self.store.read(table)
+        return self.table(table)
 
     # --- dimensions ---------------------------------------------------------------------
 
@@ -158,7 +164,7 @@ class Refresh:
         """Curated orders: valid latest lines upserted by row_id, partitioned by order_year;
         only the years holding replaced or inserted lines are rewritten."""
         if self.done("orders"):
-            return self.store.read("orders")
+            return self.table("orders")
         tagged = self.tagged_orders()
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         offered = valid.count()
@@ -174,14 +180,14 @@ class Refresh:
                 merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
                 self.store.replace_partitions("orders", merged, years)
             rec["rows"] = offered
-        return self.store.read("orders")
+        return self.table("orders")
 
     # --- sales and gold -----------------------------------------------------------------
 
     def sales(self) -> DataFrame:
         """Sales fact: curated orders joined to current customer and product versions."""
         if self.done("sales"):
-            return self.store.read("sales")
+            return self.table("sales")
         orders, customers, products = self.orders(), self.customers(), self.products()
         before = self.store.read("sales") if self.store.exists("sales") else C.empty(self.spark, C.SALES_SCHEMA)
         merged = C.build_sales_fact(before, orders, customers, products, self.as_of)
@@ -190,7 +196,7 @@ class Refresh:
     def gold(self) -> DataFrame:
         """Gold profit aggregate, replaced on every refresh."""
         if self.done("gold_profit"):
-            return self.store.read("gold_profit")
+            return self.table("gold_profit")
         return self.write_table("gold_profit", C.gold_profit(self.sales()), "sales", partition_by=["order_year"])
 
     def run_all(self) -> DataFrame:
