@@ -143,7 +143,15 @@ def refine_customer_snapshot(bronze_customers: DataFrame, as_of: dt.date, rules=
 
 def product_rows(bronze_products: DataFrame) -> DataFrame:
     """Raw product rows in dimension naming, with the price text read as a number."""
-    return bronze_products.withColumnRenamed("subcategory", "sub_category").withColumn("standard_price", parse_number("price_per_product")).drop("price_per_product")
+    cols = []
+    for c in bronze_products.columns:
+        if c == "subcategory":
+            cols.append(F.col(c).alias("sub_category"))
+        elif c == "price_per_product":
+            cols.append(parse_number(c).alias("standard_price"))
+        else:
+            cols.append(F.col(c))
+    return bronze_products.select(*cols)
 
 
 def product_candidates(bronze_products: DataFrame, rules=PRODUCT_RULES) -> DataFrame:

@@ -49,6 +49,7 @@ class Refresh:
         self.audit = AuditLog(self.store)
         self.run_id = run_id or new_run_id()
         self.as_of = as_of
+        self.tagged: dict[str, DataFrame] = {}
 
     # --- helpers ------------------------------------------------------------------------
 
@@ -102,6 +103,7 @@ class Refresh:
         if self.done("dim_customer"):
             return self.store.read("dim_customer")
         tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers")))
+        self.tagged["customers"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         self.append_rows("customer_quarantine", rejected, "bronze_customers")
@@ -136,6 +138,7 @@ class Refresh:
         if self.done("dim_product"):
             return self.store.read("dim_product")
         tagged = self.stage("products", C.product_candidates(self.source("bronze_products")))
+        self.tagged["products"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         self.append_rows("product_quarantine", rejected, "bronze_products")
@@ -158,6 +161,7 @@ class Refresh:
             self.store.create_from("orders_tagged", tagged)
             tagged_table = self.store.read("orders_tagged")
         self.append_rows("order_quarantine", tagged_table.filter(F.col(ERROR).isNotNull()), "bronze_orders")
+        self.tagged["orders"] = tagged_table
         return tagged_table
 
     def orders(self) -> DataFrame:

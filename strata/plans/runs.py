@@ -79,3 +79,79 @@ def run_profit_by_year_category(spark: SparkSession, source_dir: str) -> DataFra
 def run_refresh_audit(spark: SparkSession, source_dir: str, run_id: str = "refresh-audit", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One full refresh from raw to gold; the audit rows it wrote, one per table."""
     return Refresh(spark, source_dir, run_id=run_id, as_of=as_of).run_all()
+
+
+RAW_TABLES = {"customers": "bronze_customers", "products": "bronze_products", "orders": "bronze_orders"}
+
+
+def _tagged_datasets(spark: SparkSession, source_dir: str, as_of: dt.date) -> tuple[Refresh, dict[str, DataFrame]]:
+    refresh = Refresh(spark, source_dir, as_of=as_of)
+    refresh.customers()
+    refresh.products()
+    refresh.tagged_orders()
+    return refresh, refresh.tagged
+
+
+def run_quality_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per dataset: raw rows, rows left after keeping the latest per key, valid and rejected
+    rows, and the pass rate."""
+    refresh, tagged = _tagged_datasets(spark, source_dir, as_of)
+    parts = []
+    none = F.lit(None).cast("long")
+    for dataset in ("customers", "products", "orders"):
+        raw = refresh.source(RAW_TABLES[dataset]).agg(F.count(F.lit(1)).alias("raw_rows"))
+        parts.append(raw.select(F.lit(dataset).alias("dataset"), "raw_rows", none.alias("latest_rows"), none.alias("rejected_rows")))
+        scored = tagged[dataset].agg(
+            F.count(F.lit(1)).alias("latest_rows"),
+            F.count_if(F.col(ERROR).isNotNull()).alias("rejected_rows"),
+        )
+        parts.append(scored.select(F.lit(dataset).alias("dataset"), none.alias("raw_rows"), "latest_rows", "rejected_rows"))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    out = stacked.groupBy("dataset").agg(*[F.max(c).alias(c) for c in ("raw_rows", "latest_rows", "rejected_rows")])
+    return out.select(
+        "dataset",
+        F.col("raw_rows").cast("long"),
+        F.col("latest_rows").cast("long"),
+        (F.col("latest_rows") - F.col("rejected_rows")).cast("long").alias("valid_rows"),
+        F.col("rejected_rows").cast("long"),
+        ((F.col("latest_rows") - F.col("rejected_rows")) / F.col("latest_rows")).cast("double").alias("pass_rate"),
+    )
+
+
+def run_quarantine_by_reason(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rejected rows per dataset and failure message."""
+    _, tagged = _tagged_datasets(spark, source_dir, as_of)
+    parts = [
+        tagged[d].filter(F.col(ERROR).isNotNull()).groupBy(F.col(ERROR).alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("rejected_rows")).select(F.lit(d).alias("dataset"), "reason", "rejected_rows")
+        for d in ("customers", "products", "orders")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def profit_by_segment_as_of_order(orders: DataFrame, customer_dimension: DataFrame) -> DataFrame:
+    """Order lines and profit per order year and the customer segment in effect on each order date.
+
+    Lines are first summed per (customer, order date, year), so the range join with the history
+    sees one row per customer and day however many lines a customer has.
+    """
+    daily = orders.groupBy("customer_id", "order_date", "order_year").agg(
+        F.count(F.lit(1)).alias("__lines"),
+        F.sum(F.col("profit").cast(C.MONEY)).alias("__profit"),
+    )
+    versions = customer_dimension.select(
+        F.col("customer_id").alias("__cid"), "segment", F.col("effective_date").alias("__eff"), F.col("expiry_date").alias("__exp")
+    )
+    cond = (F.col("customer_id") == F.col("__cid")) & (F.col("__eff") <= F.col("order_date")) & (F.col("__exp") >= F.col("order_date"))
+    matched = daily.join(versions, cond, "left")
+    picked = C.deduplicate(matched, ["customer_id", "order_date", "order_year"], [{"column": "__eff", "direction": "desc"}])
+    return picked.groupBy("order_year", "segment").agg(
+        F.sum("__lines").cast("long").alias("lines"),
+        F.sum("__profit").cast("double").alias("total_profit"),
+    )
+
+
+def run_profit_by_segment_as_of_order(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    refresh = Refresh(spark, source_dir, as_of=as_of)
+    return profit_by_segment_as_of_order(refresh.orders(), refresh.customers())
