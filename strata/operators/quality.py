@@ -86,16 +86,32 @@ def check_range(df: DataFrame, rule: Rule) -> DataFrame:
     return _tag(df, ~value.between(F.lit(low), F.lit(high)), _message(rule))
 
 
-def check_duplicate_key(df: DataFrame, rule: Rule) -> DataFrame:
+def _scope_cols(scope):
+    return [F.col(c).alias(f"__scope_{i}") for i, c in enumerate(scope)]
+
+
+def _scope_match(df: DataFrame, other: DataFrame, scope) -> Column:
+    cond = F.lit(True)
+    for i, c in enumerate(scope):
+        cond = cond & df[c].eqNullSafe(other[f"__scope_{i}"])
+    return cond
+
+
+def check_duplicate_key(df: DataFrame, rule: Rule, scope=()) -> DataFrame:
     key = rule.field_name
     k, n = "__dup_key", "__dup_rows"
-    counts = df.filter(F.col(ERROR).isNull()).groupBy(F.col(key).alias(k)).agg(F.count(F.lit(1)).alias(n)).filter(F.col(n) > 1)
-    joined = df.join(counts, df[key].eqNullSafe(counts[k]), "left")
+    counts = (
+        df.filter(F.col(ERROR).isNull())
+        .groupBy(*_scope_cols(scope), F.col(key).alias(k))
+        .agg(F.count(F.lit(1)).alias(n))
+        .filter(F.col(n) > 1)
+    )
+    joined = df.join(counts, df[key].eqNullSafe(counts[k]) & _scope_match(df, counts, scope), "left")
     fails = F.col(ERROR).isNull() & F.col(n).isNotNull()
-    return _tag(joined, fails, _message(rule)).drop(k, n)
+    return _tag(joined, fails, _message(rule)).drop(k, n, *[f"__scope_{i}" for i in range(len(scope))])
 
 
-def check_conflicting_key(df: DataFrame, rule: Rule) -> DataFrame:
+def check_conflicting_key(df: DataFrame, rule: Rule, scope=()) -> DataFrame:
     key = rule.field_name
     columns = [c.strip() for c in (rule.rule_params or "").split(",") if c.strip()]
     if not columns:
@@ -104,14 +120,15 @@ def check_conflicting_key(df: DataFrame, rule: Rule) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
         aggs += [F.min(c).alias(f"__conf_min{i}"), F.max(c).alias(f"__conf_max{i}")]
-    per_key = df.filter(F.col(ERROR).isNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias(k)).agg(*aggs)
+    per_key = df.filter(F.col(ERROR).isNull() & F.col(key).isNotNull()).groupBy(*_scope_cols(scope), F.col(key).alias(k)).agg(*aggs)
     conflict = F.lit(False)
     for i in range(len(columns)):
         conflict = conflict | F.coalesce(F.col(f"__conf_min{i}") != F.col(f"__conf_max{i}"), F.lit(False))
-    conflicted = per_key.filter(conflict).select(k, F.lit(True).alias("__conf_hit"))
-    joined = df.join(conflicted, df[key] == conflicted[k], "left")
+    scoped = [f"__scope_{i}" for i in range(len(scope))]
+    conflicted = per_key.filter(conflict).select(*scoped, k, F.lit(True).alias("__conf_hit"))
+    joined = df.join(conflicted, (df[key] == conflicted[k]) & _scope_match(df, conflicted, scope), "left")
     fails = F.col(ERROR).isNull() & F.col("__conf_hit").isNotNull()
-    return _tag(joined, fails, _message(rule)).drop(k, "__conf_hit")
+    return _tag(joined, fails, _message(rule)).drop(k, "__conf_hit", *scoped)
 
 
 def check_reference(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -122,7 +139,7 @@ def check_reference(df: DataFrame, rule: Rule, references: Mapping[str, DataFram
     return _tag(joined, F.col("__ref_hit").isNull(), _message(rule)).drop(k, "__ref_hit")
 
 
-def apply_check(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def apply_check(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] | None = None, scope=()) -> DataFrame:
     if ERROR not in df.columns:
         df = df.withColumn(ERROR, F.lit(None).cast("string"))
     kind = rule.ruletype
@@ -133,23 +150,26 @@ def apply_check(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] |
     if kind == "range":
         return check_range(df, rule)
     if kind == "duplicate_key":
-        return check_duplicate_key(df, rule)
+        return check_duplicate_key(df, rule, scope)
     if kind == "conflicting_key":
-        return check_conflicting_key(df, rule)
+        return check_conflicting_key(df, rule, scope)
     if kind == "ref_integrity":
         return check_reference(df, rule, references)
     raise ValueError(f"unknown validation rule type: {kind!r}")
 
 
-def tag_by_rules(df: DataFrame, rules: Iterable[Rule], references: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """The input rows, each with ``_dq_error`` set to its first failed ``quarantine`` rule (or NULL)."""
+def tag_by_rules(df: DataFrame, rules: Iterable[Rule], references: Mapping[str, DataFrame] | None = None, scope=()) -> DataFrame:
+    """The input rows, each with ``_dq_error`` set to its first failed ``quarantine`` rule (or NULL).
+
+    ``scope`` names columns that split the rows into independent batches (for example a load
+    date): key rules then compare rows only within the same batch."""
     active = rules_for(rules, "quarantine")
     for r in active:
         if r.ruletype not in CHECK_TYPES:
             raise ValueError(f"unknown validation rule type: {r.ruletype!r}")
     tagged = df.withColumn(ERROR, F.lit(None).cast("string"))
     for r in active:
-        tagged = apply_check(tagged, r, references)
+        tagged = apply_check(tagged, r, references, scope)
     return tagged
 
 

@@ -28,7 +28,7 @@ from strata.functions.dates import calendar_columns
 from strata.functions.numbers import parse_number
 from strata.operators.cleanse import clean_by_rules
 from strata.operators.dedup import deduplicate, latest_per_key
-from strata.operators.merge import OPEN_END, scd2_merge, upsert
+from strata.operators.merge import OPEN_END, affected_partitions, scd2_merge, upsert
 from strata.operators.quality import ERROR, split_valid, tag_by_rules
 from strata.plans.rulesets import CUSTOMER_RULES, ORDER_RULES, PRODUCT_RULES
 
@@ -111,11 +111,12 @@ def empty(spark, schema: StructType) -> DataFrame:
 # --- customers ---------------------------------------------------------------------------------
 
 
-def customer_candidates(bronze_customers: DataFrame, rules=CUSTOMER_RULES) -> DataFrame:
+def customer_candidates(bronze_customers: DataFrame, rules=CUSTOMER_RULES, scope=()) -> DataFrame:
     """Latest raw row per customer_id (NULLs one group), name cleansed into customer_name, tagged
-    with ``_dq_error`` by the quarantine rules."""
-    latest = latest_per_key(bronze_customers, ["customer_id"]).withColumnRenamed("name", "customer_name")
-    return tag_by_rules(clean_by_rules(latest, rules), rules)
+    with ``_dq_error`` by the quarantine rules. With ``scope`` (e.g. ``["load_date"]``), each
+    batch of rows is deduplicated and checked on its own."""
+    latest = latest_per_key(bronze_customers, [*scope, "customer_id"]).withColumnRenamed("name", "customer_name")
+    return tag_by_rules(clean_by_rules(latest, rules), rules, scope=scope)
 
 
 def refine_customer_history(bronze_customers: DataFrame, dimension: DataFrame, as_of: dt.date, rules=CUSTOMER_RULES) -> tuple[DataFrame, DataFrame]:
@@ -154,9 +155,9 @@ def product_rows(bronze_products: DataFrame) -> DataFrame:
     return bronze_products.select(*cols)
 
 
-def product_candidates(bronze_products: DataFrame, rules=PRODUCT_RULES) -> DataFrame:
-    latest = latest_per_key(bronze_products, ["product_id"])
-    return tag_by_rules(clean_by_rules(product_rows(latest), rules), rules)
+def product_candidates(bronze_products: DataFrame, rules=PRODUCT_RULES, scope=()) -> DataFrame:
+    latest = latest_per_key(bronze_products, [*scope, "product_id"])
+    return tag_by_rules(clean_by_rules(product_rows(latest), rules), rules, scope=scope)
 
 
 def refine_product_history(bronze_products: DataFrame, dimension: DataFrame, as_of: dt.date, rules=PRODUCT_RULES) -> tuple[DataFrame, DataFrame]:
@@ -180,6 +181,17 @@ def tag_orders(orders: DataFrame, product_dimension: DataFrame, customer_dimensi
     return tag_by_rules(clean_by_rules(orders, rules), rules, references)
 
 
+VALID = "__valid"
+
+
+def pick_latest(tagged: DataFrame, keys) -> DataFrame:
+    """Per key, the row with the greatest ingestion_timestamp; among rows tied on it, a valid one
+    is preferred, then the tie is broken by the other columns."""
+    flagged = tagged.withColumn(VALID, F.col(ERROR).isNull())
+    order = [{"column": "ingestion_timestamp", "direction": "desc"}, {"column": VALID, "direction": "desc"}]
+    return deduplicate(flagged, list(keys), order).drop(VALID)
+
+
 def curated_orders(valid: DataFrame) -> DataFrame:
     """Valid order rows in the curated table's shape (without ``order_key``)."""
     shaped = valid.withColumns(calendar_columns("order_date")).withColumn("quantity", F.col("quantity").try_cast("int"))

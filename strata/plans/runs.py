@@ -155,3 +155,86 @@ def profit_by_segment_as_of_order(orders: DataFrame, customer_dimension: DataFra
 def run_profit_by_segment_as_of_order(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     refresh = Refresh(spark, source_dir, as_of=as_of)
     return profit_by_segment_as_of_order(refresh.orders(), refresh.customers())
+
+
+def run_customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension rebuilt by replaying every raw customer delivery in load order."""
+    from strata.plans.history import customer_history
+
+    refresh = Refresh(spark, source_dir)
+    dim, rejected = customer_history(refresh.source("bronze_customers"))
+    refresh.append_rows("customer_quarantine", rejected, "bronze_customers")
+    return refresh.write_table("dim_customer_history", dim, "bronze_customers")
+
+
+def run_product_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension rebuilt by replaying every raw product delivery in load order."""
+    from strata.plans.history import product_history
+
+    refresh = Refresh(spark, source_dir)
+    dim, rejected = product_history(refresh.source("bronze_products"))
+    refresh.append_rows("product_quarantine", rejected, "bronze_products")
+    return refresh.write_table("dim_product_history", dim, "bronze_products")
+
+
+def run_orders_upsert_replay(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Curated orders backfilled by replaying every raw order load, in date order, through
+    validation and upsert."""
+    from strata.plans.history import replay_orders
+
+    refresh = Refresh(spark, source_dir, as_of=as_of)
+    products, customers = refresh.products(), refresh.customers()
+    new, rejected = replay_orders(refresh.source("silver_orders"), refresh.source("bronze_orders"), products, customers)
+    refresh.append_rows("order_quarantine", rejected, "bronze_orders")
+    refresh.write_table("orders", new, "bronze_orders", partition_by=["order_year"])
+    return refresh.table("orders")
+
+
+def changed_partitions(before: DataFrame, after: DataFrame, partition_column: str) -> list:
+    """Partition values where the two versions of a table differ as multisets of rows.
+
+    Rows are tagged +1 / -1 and summed per whole row; any non-zero sum marks its partition.
+    The result has one row per changed partition."""
+    cols = before.columns
+    tagged = before.select(*cols, F.lit(1).alias("__sign")).unionByName(after.select(*cols, F.lit(-1).alias("__sign")))
+    diff = tagged.groupBy(*cols).agg(F.sum("__sign").alias("__n")).filter(F.col("__n") != 0)
+    return [r[0] for r in diff.select(partition_column).distinct().collect()]
+
+
+def refresh_gold_incrementally(refresh: Refresh, orders: DataFrame) -> list:
+    """Upsert ``orders`` into the sales fact and recompute only the gold years that changed.
+
+    The years to compare are those an upsert can touch (years of incoming rows and of the rows
+    they replace); within them the old and new sales are diffed, so a year whose rows came back
+    identical is left alone. Returns the recomputed years."""
+    store = refresh.store
+    customers, products = refresh.customers(), refresh.products()
+    before = refresh.table("sales")
+    rows = C.sales_rows(orders, customers, products, refresh.as_of)
+    touched = C.affected_partitions(before, rows, ["row_id"], "order_year")
+    after = C.build_sales_fact(before, orders, customers, products, refresh.as_of)
+    scoped_before = before.filter(F.col("order_year").isin(touched))
+    scoped_after = after.filter(F.col("order_year").isin(touched))
+    years = changed_partitions(scoped_before, scoped_after, "order_year")
+    with refresh.audit.step(refresh.run_id, "orders", "sales") as rec:
+        rec["rows"] = store.replace_partitions("sales", scoped_after, touched).get["rows"]
+    sales = refresh.table("sales")
+    with refresh.audit.step(refresh.run_id, "sales", "gold_profit") as rec:
+        recomputed = C.gold_profit(sales.filter(F.col("order_year").isin(years)))
+        rec["rows"] = store.replace_partitions("gold_profit", recomputed, years).get["rows"]
+    return years
+
+
+def run_gold_incremental_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Gold built first from the curated orders as they were, then refreshed after the latest
+    order lines are upserted, recomputing only the order years that changed."""
+    refresh = Refresh(spark, source_dir, as_of=as_of)
+    store = refresh.store
+    customers, products = refresh.customers(), refresh.products()
+    initial = C.build_sales_fact(C.empty(spark, C.SALES_SCHEMA), refresh.source("silver_orders"), customers, products, as_of)
+    store.create("sales", C.SALES_SCHEMA, ["order_year"])
+    store.replace_partitions("sales", initial)
+    store.create("gold_profit", C.GOLD_SCHEMA, ["order_year"])
+    store.replace_partitions("gold_profit", C.gold_profit(refresh.table("sales")))
+    refresh_gold_incrementally(refresh, refresh.orders())
+    return refresh.table("gold_profit")
