@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,3 +53,32 @@ def new_run_id() -> str:
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "strata") -> None:
+    """Make a package importable by Python workers: zip its sources once per session and add
+    the archive with ``addPyFile`` (Spark copies it to every executor)."""
+    import importlib
+    import os
+    import tempfile
+    import zipfile
+
+    key = (id(spark.sparkContext), package)
+    if key in _SHIPPED:
+        return
+    module = importlib.import_module(package)
+    pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
+    parent = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="pyfiles-")
+    archive = os.path.join(folder, f"{package}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

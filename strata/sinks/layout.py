@@ -83,7 +83,7 @@ def interleave(buckets: Sequence[Column], bits: int) -> Column:
     for bit in range(bits - 1, -1, -1):
         for j, b in enumerate(buckets):
             pos = bit * n + (n - 1 - j)
-            z = z | F.shiftleft(F.bit_get(b.cast("long"), F.lit(bit)).cast("long"), pos)
+            z = z.bitwiseOR(F.shiftleft(F.bit_get(b.cast("long"), F.lit(bit)).cast("long"), pos))
     return z
 
 
