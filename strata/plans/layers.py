@@ -42,8 +42,10 @@ class Refresh:
         store: TableStore | None = None,
         run_id: str | None = None,
         as_of: dt.date = DEFAULT_AS_OF,
+        sources: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
+        self.sources = dict(sources or {})
         self.source_dir = source_dir
         self.store = store or TableStore(spark, new_run_dir(spark, "refresh"))
         self.audit = AuditLog(self.store)
@@ -60,6 +62,8 @@ class Refresh:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def source(self, name: str) -> DataFrame:
+        if name in self.sources:
+            return self.sources[name]
         return source_table(self.spark, self.source_dir, name)
 
     def done(self, target: str) -> bool:
