@@ -40,7 +40,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], key_column
     """
     keys = list(keys)
     source_keys = source.filter(_no_null_key(keys)).select(*keys).distinct()
-    kept = target.join(source_keys, keys, "left_anti")
+    kept = target.join(source_keys, keys, "left_anti").select(*target.columns)
     incoming = source
     if key_column is not None:
         incoming = assign_keys(source, target, keys, key_column, buckets)
