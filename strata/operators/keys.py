@@ -1,10 +1,9 @@
 """Surrogate keys: unique BIGINTs above the current maximum, without a single-task global sort.
 
 New rows are hashed into buckets by their business key; each bucket is numbered with
-``row_number()`` (one window partition per bucket, so the work spreads over many tasks), and each
-bucket's block of numbers starts after the blocks of the buckets before it. The per-bucket counts
-are at most ``buckets`` rows, so gathering them and broadcasting the offsets is bounded. The
-numbering is a function of the rows alone, so a retried or repeated run gives the same keys.
+``row_number()`` (one window partition per bucket, so the work spreads over many tasks) and owns
+the keys congruent to its number modulo the bucket count. The numbering is a function of the
+rows alone, so a retried or repeated run gives the same keys.
 """
 
 from __future__ import annotations
@@ -13,11 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.operators.dedup import _orderable
 
-_BUCKET, _RN, _OFFSET = "__key_bucket", "__key_rn", "__key_offset"
+_BUCKET = "__key_bucket"
 
 
 def max_key(df: DataFrame, key_column: str) -> int:
@@ -27,22 +25,19 @@ def max_key(df: DataFrame, key_column: str) -> int:
 
 
 def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], start_after: int = 0, buckets: int = 256) -> DataFrame:
-    """Add ``key_column`` numbered ``start_after + 1 ...`` densely, unique per row."""
-    spark = df.sparkSession
+    """Add ``key_column``: unique keys above ``start_after``, a function of the rows alone.
+
+    Row ``rn`` of bucket ``b`` gets ``start_after + (rn - 1) * buckets + b + 1``: buckets own
+    disjoint residues, so keys never collide, no count of any bucket is needed first, and the
+    input is computed once. Hashing spreads rows evenly, so the gaps stay small.
+    """
     order: list[Column] = [F.col(k).asc_nulls_first() for k in business_keys]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c not in business_keys and _orderable(df, c)]
     hashed = F.xxhash64(*[F.col(k) for k in business_keys]) if business_keys else F.xxhash64(*[F.col(c) for c in df.columns])
     with_bucket = df.withColumn(_BUCKET, F.pmod(hashed, F.lit(buckets)))
-    numbered = with_bucket.withColumn(_RN, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).cast("long"))
-    counts = with_bucket.groupBy(_BUCKET).count().collect()  # at most `buckets` rows
-    offsets, running = [], start_after
-    for row in sorted(counts, key=lambda r: r[0]):
-        offsets.append((int(row[0]), running))
-        running += int(row[1])
-    schema = StructType([StructField(_BUCKET, LongType()), StructField(_OFFSET, LongType())])
-    table = spark.createDataFrame(offsets, schema)
-    out = numbered.join(F.broadcast(table), _BUCKET, "left")
-    return out.withColumn(key_column, F.col(_OFFSET) + F.col(_RN)).drop(_BUCKET, _RN, _OFFSET)
+    rn = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).cast("long")
+    key = F.lit(int(start_after)) + (rn - 1) * F.lit(int(buckets)) + F.col(_BUCKET) + 1
+    return with_bucket.withColumn(key_column, key).drop(_BUCKET)
 
 
 def assign_keys(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps the error under 5% with
-# far more than 95% probability.
-SKETCH_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: 2% keeps the error under 5% with
+# more than 95% probability (two standard deviations are 4%).
+SKETCH_RSD = 0.02
 
 
 def column_profile(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:

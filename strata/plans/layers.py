@@ -21,7 +21,7 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import ERROR
@@ -52,6 +52,8 @@ class Refresh:
         self.run_id = run_id or new_run_id()
         self.as_of = as_of
         self.tagged: dict[str, DataFrame] = {}
+        self._done: set[str] | None = None
+        self.valid_rows: dict[str, int] = {}
 
     # --- helpers ------------------------------------------------------------------------
 
@@ -67,13 +69,22 @@ class Refresh:
         return source_table(self.spark, self.source_dir, name)
 
     def done(self, target: str) -> bool:
-        log = self.audit.read()
-        return log.filter((F.col("run_id") == self.run_id) & (F.col("target") == target) & (F.col("status") == "SUCCESS")).limit(1).count() > 0
+        """Whether this run id already wrote ``target`` (read once from the audit log)."""
+        if self._done is None:
+            log = self.audit.read().filter((F.col("run_id") == self.run_id) & (F.col("status") == "SUCCESS"))
+            self._done = {r[0] for r in log.select("target").distinct().collect()}
+        return target in self._done
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a fresh staging table and return a reader of it."""
+        """Write ``df`` to a fresh staging table and return a reader of it. The number of rows
+        without ``_dq_error`` is observed during the write (``self.valid_rows[name]``)."""
         table = f"stage_{name}_{uuid.uuid4().hex[:8]}"
-        self.store.create_from(table, df)
+        self.store.create(table, df.schema)
+        obs = Observation()
+        observed = df.observe(obs, F.count_if(F.col(ERROR).isNull()).alias("valid")) if ERROR in df.columns else df
+        self.store.append(table, observed)
+        if ERROR in df.columns:
+            self.valid_rows[name] = int(obs.get["valid"])
         return self.store.read(table)
 
     def append_rows(self, table: str, df: DataFrame, source: str, partition_by=()) -> int:
@@ -83,8 +94,13 @@ class Refresh:
                 self.store.create(table, df.schema, partition_by)
             obs = self.store.append(table, df, evolve=True)
             rec["rows"] = obs.get["rows"]
+        self._mark(table)
         return rec["rows"]
 
+    def _mark(self, target: str) -> None:
+        if self._done is not None:
+            self._done.add(target)
+
     def write_table(self, table: str, df: DataFrame, source: str, records: int | None = None, partition_by=()) -> DataFrame:
         """Replace a table's contents (created on first use) and audit the write."""
         with self.audit.step(self.run_id, source, table) as rec:
@@ -95,6 +111,7 @@ class Refresh:
             else:
                 obs = self.store.replace(table, df)
             rec["rows"] = obs.get["rows"] if records is None else records
+        self._mark(table)
         return self.table(table)
 
     # --- dimensions ---------------------------------------------------------------------
@@ -111,7 +128,7 @@ class Refresh:
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         self.append_rows("customer_quarantine", rejected, "bronze_customers")
-        offered = valid.count()
+        offered = self.valid_rows["customers"]
         source = valid.select("customer_id", *C.CUSTOMER_CHANGE_COLUMNS)
         merged = C.scd2_merge(self.customer_dimension_before(), source, ["customer_id"], C.CUSTOMER_CHANGE_COLUMNS, self.as_of)
         return self.write_table("dim_customer", merged, "bronze_customers", records=offered)
@@ -146,7 +163,7 @@ class Refresh:
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         self.append_rows("product_quarantine", rejected, "bronze_products")
-        offered = valid.count()
+        offered = self.valid_rows["products"]
         source = valid.select("product_id", *C.PRODUCT_CHANGE_COLUMNS)
         merged = C.scd2_merge(self.product_dimension_before(), source, ["product_id"], C.PRODUCT_CHANGE_COLUMNS, self.as_of)
         return self.write_table("dim_product", merged.select(*C.DIM_PRODUCT_SCHEMA.fieldNames()), "bronze_products", records=offered)
@@ -155,15 +172,11 @@ class Refresh:
 
     def tagged_orders(self) -> DataFrame:
         """Latest order lines, cleansed and tagged, with rejects appended to the quarantine."""
-        if self.store.exists("orders_tagged") and self.done("order_quarantine"):
-            return self.store.read("orders_tagged")
+        if "orders" in self.tagged:
+            return self.tagged["orders"]
         products, customers = self.products(), self.customers()
         tagged = C.tag_orders(C.latest_orders(self.source("bronze_orders")), products, customers)
-        if self.store.exists("orders_tagged"):
-            tagged_table = self.stage("orders_tagged", tagged)
-        else:
-            self.store.create_from("orders_tagged", tagged)
-            tagged_table = self.store.read("orders_tagged")
+        tagged_table = self.stage("orders", tagged)
         self.append_rows("order_quarantine", tagged_table.filter(F.col(ERROR).isNotNull()), "bronze_orders")
         self.tagged["orders"] = tagged_table
         return tagged_table
@@ -175,7 +188,9 @@ class Refresh:
             return self.table("orders")
         tagged = self.tagged_orders()
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
-        offered = valid.count()
+        offered = self.valid_rows.get("orders")
+        if offered is None:
+            offered = valid.count()
         with self.audit.step(self.run_id, "bronze_orders", "orders") as rec:
             if not self.store.exists("orders"):
                 before = self.source("silver_orders")
@@ -188,6 +203,7 @@ class Refresh:
                 merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
                 self.store.replace_partitions("orders", merged, years)
             rec["rows"] = offered
+        self._mark("orders")
         return self.table("orders")
 
     # --- sales and gold -----------------------------------------------------------------
