@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 style: a header row, values with commas or quotes quoted, quotes doubled, NULL as an
-# empty field (an empty string is written quoted, so it reads back as an empty string).
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+# empty field (an empty string is written quoted, so it reads back as an empty string), and
+# spaces around values kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # On read, an unquoted empty field is NULL and a quoted one ("") is an empty string; the NULL
 # marker is set to a character CSV text never holds so the two stay apart.
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}

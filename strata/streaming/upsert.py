@@ -2,9 +2,10 @@
 
 Each micro-batch is cleansed and checked by the order rules; rejected rows go to the quarantine
 with ``_dq_error``. Among the valid rows, the one with the greatest ingestion time per row_id
-is upserted, and only if it is not older than the row it replaces, so a late batch never
-overwrites a newer version. Only the order years holding replaced or inserted rows are rewritten.
-Rows with a NULL row_id never match; each load date's valid one is inserted.
+is upserted, unless the stream already applied a newer version of that row_id, so a late batch
+never overwrites a newer version. The versions applied are the stream's state: an append-only
+table of (row_id, ingestion time). Only the order years holding replaced or inserted rows are
+rewritten. Rows with a NULL row_id never match; each load date's valid one is inserted.
 
 A batch is written once: its audit row, keyed by (stream, batch id), makes a replay a no-op.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strata.operators.quality import ERROR
 from strata.plans import curated as C
@@ -41,7 +43,9 @@ class UpsertBatchSink:
     ):
         self.store, self.products, self.customers = store, products, customers
         self.stream, self.run_id, self.target, self.quarantine, self.audit_table = stream, run_id, target, quarantine, audit_table
+        self.applied = f"{target}_stream_applied"
         store.create(audit_table, STREAM_AUDIT_SCHEMA)
+        store.create(self.applied, StructType.fromDDL("stream string, row_id bigint, ingestion_timestamp timestamp"))
 
     def committed(self, batch_id: int) -> bool:
         df = self.store.read(self.audit_table)
@@ -64,13 +68,15 @@ class UpsertBatchSink:
             valid = tagged.filter(F.col(ERROR).isNull()).withColumn("__key", batch_key())
             picked = C.pick_latest(valid, ["row_id", "__key"]).drop("__key", ERROR)
             current = self.store.read(self.target)
-            newest = current.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(F.max("ingestion_timestamp").alias("__current_ts"))
-            fresh = picked.join(newest, "row_id", "left").filter(F.col("__current_ts").isNull() | (F.col("ingestion_timestamp") >= F.col("__current_ts"))).drop("__current_ts")
+            applied = self.store.read(self.applied).filter(F.col("stream") == self.stream)
+            newest = applied.groupBy("row_id").agg(F.max("ingestion_timestamp").alias("__applied_ts"))
+            fresh = picked.join(newest, "row_id", "left").filter(F.col("__applied_ts").isNull() | (F.col("ingestion_timestamp") >= F.col("__applied_ts"))).drop("__applied_ts")
             rows = C.curated_orders(fresh).persist()
             years = C.affected_partitions(current, rows, ["row_id"], "order_year")
             merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(F.col("order_year").isin(years))
             written = self.store.replace_partitions(self.target, merged, years).get["rows"] if years else 0
             n = rows.count()
+            self.store.append(self.applied, rows.filter(F.col("row_id").isNotNull()).select(F.lit(self.stream).alias("stream"), "row_id", "ingestion_timestamp"))
             rows.unpersist()
             tagged.unpersist()
         except Exception as exc:

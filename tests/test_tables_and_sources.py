@@ -146,7 +146,7 @@ def test_csv_export_round_trip(spark, tmp_path):
     schema = "y int, name string, v double"
     folder = str(tmp_path / "out")
     export_csv(spark.createDataFrame([(1999, "old", 1.0)], schema), folder)
-    data = spark.createDataFrame([(2020, 'a, "b"', 1.5), (None, None, None), (2021, "", -2.0)], schema)
+    data = spark.createDataFrame([(2020, 'a, "b"', 1.5), (None, None, None), (2021, "", -2.0), (2022, " padded ", 0.0)], schema)
     export_csv(data, folder)
     back = read_csv_export(spark, folder, data.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, data.collect()))
