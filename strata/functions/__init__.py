@@ -1,7 +1,7 @@
 """Column functions shared by the operators: text, dates and exact numeric conversion."""
 
 from strata.functions.dates import calendar_columns, parse_day_first
-from strata.functions.numbers import double_to_decimal, parse_integer, parse_number, to_decimal
+from strata.functions.numbers import double_to_decimal, parse_integer, parse_number, sales_amount, to_decimal
 from strata.functions.text import is_blank, title_case
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "parse_day_first",
     "parse_integer",
     "parse_number",
+    "sales_amount",
     "title_case",
     "to_decimal",
 ]

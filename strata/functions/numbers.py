@@ -90,3 +90,13 @@ def strict_number(c: Column | str, message: str = "malformed number") -> Column:
     s = col_of(c).cast("string")
     parsed = parse_number(s)
     return F.when(s.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"{message}: '"), s, F.lit("'")))).otherwise(parsed)
+
+
+def sales_amount(quantity: Column | str, price: Column | str, discount: Column | str) -> Column:
+    """Discounted line revenue, ``quantity * price * (1 - discount)``, rounded half away from zero
+    to two places and returned as a double. The discount is read as its shortest decimal text
+    (0.1 is exactly 0.1), and the product is computed in decimals."""
+    q = col_of(quantity).cast(DecimalType(10, 0))
+    p = col_of(price).cast(DecimalType(18, 2))
+    d = col_of(discount).try_cast(DecimalType(20, 18))
+    return F.round(q * p * (F.lit(Decimal(1)) - d), 2).cast("double")

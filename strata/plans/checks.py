@@ -236,3 +236,25 @@ def run_validate_by_rules(spark: SparkSession, source_dir: str, store: TableStor
         store.create("product_quarantine", tagged.schema)
     store.append("product_quarantine", tagged.filter(F.col(ERROR).isNotNull()))
     return tagged
+
+
+LATE_DAYS = 30
+
+
+def order_date_anomalies(orders: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per load date of raw order rows: lines, unreadable order dates, late lines (ordered at
+    least ``late_days`` before the load), lines ordered after the load, and lines shipped before
+    they were ordered. One aggregation, combined on the map side."""
+    od, sd = parse_day_first("order_date"), parse_day_first("ship_date")
+    return orders.groupBy("load_date").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_if(od.isNull()).cast("long").alias("unreadable_order_dates"),
+        F.count_if(od <= F.date_sub(F.col("load_date"), late_days)).cast("long").alias("late_lines"),
+        F.count_if(od > F.col("load_date")).cast("long").alias("future_orders"),
+        F.count_if(sd < od).cast("long").alias("ship_before_order"),
+    )
+
+
+def run_order_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date problems of raw order deliveries per load date, for load monitoring."""
+    return order_date_anomalies(source_table(spark, source_dir, "bronze_orders"))

@@ -179,3 +179,11 @@ picked AS (
   FROM orders_new o)
 SELECT order_year, segment, CAST(count(*) AS BIGINT) AS lines, CAST(sum(CAST(profit AS DECIMAL(18,2))) AS DOUBLE) AS total_profit
 FROM picked GROUP BY 1, 2"""
+
+ORDER_DATE_ANOMALIES_SQL = f"""
+SELECT load_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE {_day_first("order_date")} IS NULL) AS BIGINT) AS unreadable_order_dates,
+       CAST(count(*) FILTER (WHERE {_day_first("order_date")} <= load_date - INTERVAL 30 DAY) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE {_day_first("order_date")} > load_date) AS BIGINT) AS future_orders,
+       CAST(count(*) FILTER (WHERE {_day_first("ship_date")} < {_day_first("order_date")}) AS BIGINT) AS ship_before_order
+FROM bronze_orders GROUP BY load_date"""

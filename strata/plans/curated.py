@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.dates import calendar_columns
-from strata.functions.numbers import parse_number
+from strata.functions.numbers import parse_number, sales_amount
 from strata.operators.cleanse import clean_by_rules
 from strata.operators.dedup import deduplicate, latest_per_key
 from strata.operators.merge import OPEN_END, affected_partitions, scd2_merge, upsert
@@ -222,8 +222,7 @@ def sales_rows(orders: DataFrame, customer_dimension: DataFrame, product_dimensi
         "product_id", "category", F.col("sub_category").alias("subcategory"), "product_name"
     )
     enriched = orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
-    discount = F.col("discount").cast(DecimalType(20, 18))
-    amount = F.round(F.col("quantity").cast(DecimalType(10, 0)) * F.col("price") * (F.lit(Decimal(1)) - discount), 2)
+    amount = sales_amount("quantity", "price", "discount")
     return enriched.select(
         "order_id",
         "row_id",
@@ -238,7 +237,7 @@ def sales_rows(orders: DataFrame, customer_dimension: DataFrame, product_dimensi
         "subcategory",
         "product_name",
         F.col("quantity").cast("int").alias("quantity"),
-        amount.cast("double").alias("sales_amount"),
+        amount.alias("sales_amount"),
         F.col("discount").cast("double").alias("discount"),
         F.col("profit").cast("double").alias("profit"),
         F.lit(as_of).cast("date").alias("load_date"),

@@ -28,6 +28,7 @@ CASES = [
     ("lint_quality_rules", checks.run_lint_quality_rules, S.LINT_QUALITY_RULES_SQL),
     ("clean_by_rules", checks.run_clean_by_rules, S.CLEAN_BY_RULES_SQL),
     ("validate_by_rules", checks.run_validate_by_rules, S.VALIDATE_BY_RULES_SQL),
+    ("order_date_anomalies", checks.run_order_date_anomalies, S.ORDER_DATE_ANOMALIES_SQL),
 ]
 
 

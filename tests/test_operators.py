@@ -199,3 +199,10 @@ def test_current_dimension_join_keeps_unmatched_once(spark):
     dim = spark.createDataFrame([("c1", "Old", False), ("c1", "New", True), ("c2", "Closed", False)], "customer_id string, customer_name string, current_flag boolean")
     out = {r.order_key: r.customer_name for r in join_current_dimension(facts, dim, "customer_id").select("f.order_key", "d.customer_name").collect()}
     assert out == {1: "New", 2: None, 3: None}
+
+
+def test_sales_amount_exact(spark):
+    from strata.functions.numbers import sales_amount
+
+    df = spark.createDataFrame([(3, Decimal("19.99"), 0.15), (1, Decimal("0.05"), 0.1), (2, Decimal("10.00"), None)], "q int, p decimal(18,2), d double")
+    assert [r[0] for r in df.select(sales_amount("q", "p", "d")).collect()] == [50.97, 0.05, None]
