@@ -49,12 +49,16 @@ def assign_keys(
 ) -> DataFrame:
     """Give every row a surrogate key: rows whose business key exists in ``existing`` keep the
     smallest existing key for it; the others get fresh unique keys above the existing maximum.
-    NULL business keys never match."""
+    NULL business keys never match. Existing keys are first narrowed to the incoming business
+    keys (a semi join), so only matching rows are aggregated and shuffled."""
     not_null = F.lit(True)
     for k in business_keys:
         not_null = not_null & F.col(k).isNotNull()
+    wanted = rows.filter(not_null).select(*business_keys).distinct()
     known = (
         existing.filter(not_null)
+        .select(*business_keys, key_column)
+        .join(wanted, list(business_keys), "left_semi")
         .groupBy(*business_keys)
         .agg(F.min(key_column).alias("__known_key"))
     )
