@@ -190,15 +190,30 @@ def run_orders_upsert_replay(spark: SparkSession, source_dir: str, as_of: dt.dat
     return refresh.table("orders")
 
 
+def partition_fingerprints(df: DataFrame, partition_column: str) -> DataFrame:
+    """Per partition value: row count and two sums of independent 64-bit row hashes.
+
+    Equal multisets of rows give equal fingerprints; different ones collide with negligible
+    probability. The sums are exact decimals, so nothing overflows, and the aggregation combines
+    on the map side: a partition of any size costs one row per task.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")
+    return df.groupBy(partition_column).agg(F.count(F.lit(1)).alias("__n"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2"))
+
+
 def changed_partitions(before: DataFrame, after: DataFrame, partition_column: str) -> list:
-    """Partition values where the two versions of a table differ as multisets of rows.
-
-    Rows are tagged +1 / -1 and summed per whole row; any non-zero sum marks its partition.
-    The result has one row per changed partition."""
-    cols = before.columns
-    tagged = before.select(*cols, F.lit(1).alias("__sign")).unionByName(after.select(*cols, F.lit(-1).alias("__sign")))
-    diff = tagged.groupBy(*cols).agg(F.sum("__sign").alias("__n")).filter(F.col("__n") != 0)
-    return [r[0] for r in diff.select(partition_column).distinct().collect()]
+    """Partition values where the two versions of a table differ as multisets of rows, found by
+    comparing per-partition fingerprints (one row per partition on each side)."""
+    old = partition_fingerprints(before, partition_column).alias("o")
+    new = partition_fingerprints(after, partition_column).alias("n")
+    joined = old.join(new, old[partition_column].eqNullSafe(new[partition_column]), "full")
+    same = F.lit(True)
+    for c in ("__n", "__h1", "__h2"):
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    key = F.coalesce(F.col(f"o.{partition_column}"), F.col(f"n.{partition_column}"))
+    return [r[0] for r in joined.filter(~same).select(key).collect()]
 
 
 def refresh_gold_incrementally(refresh: Refresh, orders: DataFrame) -> list:
