@@ -8,7 +8,6 @@ never both. Rows are never changed, added or dropped.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,23 +24,6 @@ def _partition_bytes(df: DataFrame, partition_column: str) -> DataFrame:
     return files.groupBy(partition_column).agg(F.sum("s").alias("bytes"), F.count(F.lit(1)).alias("files"))
 
 
-def _switch(store: TableStore, table: str, version: str) -> None:
-    pcol = store.partition_columns(table)[0]
-    written = store._written_partitions(version, pcol)
-    existing = store._existing_partitions(table, pcol)
-    dtype = store.schema(table)[pcol].dataType.simpleString()
-    from strata.sinks.tables import _quote, _typed
-
-    for value, raw in written.items():
-        spec = f"{_quote(pcol)}={_typed(value, dtype)}"
-        verb = "SET LOCATION" if value in existing else None
-        if verb:
-            store.spark.sql(f"ALTER TABLE {store.name(table)} PARTITION ({spec}) SET LOCATION '{version}/{pcol}={raw}'")
-        else:
-            store.spark.sql(f"ALTER TABLE {store.name(table)} ADD PARTITION ({spec}) LOCATION '{version}/{pcol}={raw}'")
-    store.refresh(table)
-
-
 def compact(store: TableStore, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> dict:
     """Rewrite each partition's small files as files near ``target_file_bytes``.
 
@@ -60,10 +42,10 @@ def compact(store: TableStore, table: str, target_file_bytes: int = TARGET_FILE_
     bucketed = df.join(F.broadcast(plan.select(pcol, "__nfiles")), pcol, "left").withColumn(
         "__file", F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("__nfiles"))
     )
-    version = f"{store.location(table)}/_v/{uuid.uuid4().hex}"
+    version = store.new_version_folder(table)
     out = bucketed.repartition(int(max(1, n_out)), pcol, "__file").drop("__nfiles", "__file")
     out.select(*data_cols).write.partitionBy(pcol).mode("errorifexists").parquet(version)
-    _switch(store, table, version)
+    store.adopt_partitions(table, version)
     after = _partition_bytes(store.read(table), pcol).agg(F.sum("files")).collect()[0][0] or 0
     return {"files_before": int(before), "files_after": int(after)}
 
@@ -115,10 +97,10 @@ def cluster(store: TableStore, table: str, columns: Sequence[str], bits: int = 8
     n_files = max(1, math.ceil(total_bytes / target_file_bytes), store.spark.sparkContext.defaultParallelism)
     data_cols = list(df.columns)
     out = df.withColumn("__z", z).repartitionByRange(n_files, pcol, "__z").sortWithinPartitions(pcol, "__z").drop("__z")
-    version = f"{store.location(table)}/_v/{uuid.uuid4().hex}"
+    version = store.new_version_folder(table)
     writer = out.select(*data_cols).write.partitionBy(pcol).mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(version)
-    _switch(store, table, version)
+    store.adopt_partitions(table, version)
     return {"files": n_files}

@@ -103,12 +103,16 @@ class TableStore:
     # --- creation -------------------------------------------------------------------------
 
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = (), if_not_exists: bool = True) -> str:
-        """Create a Parquet table with a declared schema and partition columns (last)."""
+        """Create a Parquet table with a declared schema and partition columns (last).
+
+        Tables are external (their folder is given explicitly), so dropping a partition or a
+        table removes catalog entries only and never deletes data files."""
         ordered = [f for f in schema.fields if f.name not in partition_by] + [schema[p] for p in partition_by]
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in ordered)
         part = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
         exists = " IF NOT EXISTS" if if_not_exists else ""
-        self.spark.sql(f"CREATE TABLE{exists} {self.name(table)} ({cols}) USING parquet{part}")
+        folder = f"{self.root}/{self.database}.db/{table}"
+        self.spark.sql(f"CREATE TABLE{exists} {self.name(table)} ({cols}) USING parquet{part} LOCATION '{folder}'")
         return self.name(table)
 
     def create_from(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -175,12 +179,26 @@ class TableStore:
             raise ValueError(f"{table} must have exactly one partition column, has {parts}")
         pcol = parts[0]
         out = conform(df, self.schema(table))
-        version = f"{self.location(table)}/_v/{uuid.uuid4().hex}"
+        version = self.new_version_folder(table)
         obs = Observation()
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(pcol).mode("errorifexists").parquet(version)
+        self.adopt_partitions(table, version, partitions)
+        return obs
+
+    def new_version_folder(self, table: str) -> str:
+        """A fresh folder under the table's folder for a new version of some partitions."""
+        return f"{self.location(table)}/_v/{uuid.uuid4().hex}"
+
+    def adopt_partitions(self, table: str, version: str, also_replace: Iterable | None = None) -> list:
+        """Point the table's partitions at the partition folders written under ``version``.
+
+        Partitions found there are switched (or added) one catalog operation each; values in
+        ``also_replace`` with no folder there are dropped from the catalog. Returns the values
+        switched."""
+        pcol = self.partition_columns(table)[0]
         written = self._written_partitions(version, pcol)
         existing = self._existing_partitions(table, pcol)
-        wanted = set(written) | {None if p is None else str(p) for p in (partitions or [])}
+        wanted = set(written) | {None if p is None else str(p) for p in (also_replace or [])}
         dtype = self.schema(table)[pcol].dataType.simpleString()
         for value in sorted(wanted, key=lambda v: (v is None, v)):
             spec = f"{_quote(pcol)}={_typed(value, dtype)}"
@@ -193,7 +211,7 @@ class TableStore:
             elif value in existing:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
         self.refresh(table)
-        return obs
+        return sorted(written, key=lambda v: (v is None, v))
 
     def replace_all_partitions(self, table: str, df: DataFrame) -> Observation:
         """Replace every partition of a partitioned table (absent ones are dropped)."""

@@ -74,7 +74,7 @@ def _raw_table(spark, store, n=600, per_file=10):
     )
     store.create("raw", df.schema, ["load_date"])
     df.repartition(1).write.option("maxRecordsPerFile", per_file).partitionBy("load_date").parquet(store.location("raw") + "/_v/seed")
-    layout._switch(store, "raw", store.location("raw") + "/_v/seed")
+    store.adopt_partitions("raw", store.location("raw") + "/_v/seed")
     return df
 
 
