@@ -191,17 +191,16 @@ class Refresh:
         offered = self.valid_rows.get("orders")
         if offered is None:
             offered = valid.count()
+        if not self.store.exists("orders"):
+            # the curated orders of the previous refresh are the starting contents
+            self.store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
+            self.store.replace_partitions("orders", self.source("silver_orders").select(*C.ORDERS_SCHEMA.fieldNames()))
         with self.audit.step(self.run_id, "bronze_orders", "orders") as rec:
-            if not self.store.exists("orders"):
-                before = self.source("silver_orders")
-                self.store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
-                self.store.replace_partitions("orders", C.refine_orders(before, valid))
-            else:
-                before = self.store.read("orders")
-                rows = C.curated_orders(valid)
-                years = C.affected_partitions(before, rows, ["row_id"], "order_year")
-                merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
-                self.store.replace_partitions("orders", merged, years)
+            before = self.table("orders")
+            rows = C.curated_orders(valid)
+            years = C.affected_partitions(before, rows, ["row_id"], "order_year")
+            merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
+            self.store.replace_partitions("orders", merged, years)
             rec["rows"] = offered
         self._mark("orders")
         return self.table("orders")
