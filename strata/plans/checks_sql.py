@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) for the checks, profiles and reports, used to test the jobs."""
 
 from strata.plans.curated_sql import (
-    AS_OF,
-    CUSTOMER_CANDIDATES,
     GOLD,
     LATEST_ORDERS,
     TAGGED_ORDERS,
