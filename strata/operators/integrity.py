@@ -96,3 +96,19 @@ def history_problems(dimension: DataFrame, key: str, effective: str = "effective
     )
     exploded = joined.select(key, F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("p"))
     return exploded.select(key, F.col("p.problem").alias("problem"), F.col("p.rows").cast("long").alias("rows"))
+
+
+def version_changes(dimension: DataFrame, key: str, tracked: Sequence[str], effective: str = "effective_date") -> DataFrame:
+    """One row per tracked column that differs (NULL equal to NULL) between a version and the
+    key's previous version by effective date: key, the new version's effective date, the
+    column, and its old and new values as text. Each key's window holds only its versions."""
+    w = Window.partitionBy(key).orderBy(F.col(effective).asc(), *[F.col(c).asc_nulls_first() for c in tracked])
+    prev = dimension.select(key, effective, *tracked, *[F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked], F.lag(effective).over(w).alias("__prev_eff"))
+    changes = F.array(
+        *[
+            F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.struct(F.lit(c).alias("column_name"), F.col(f"__prev_{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value")))
+            for c in tracked
+        ]
+    )
+    rows = prev.filter(F.col("__prev_eff").isNotNull()).select(key, effective, F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("__c"))
+    return rows.select(key, effective, "__c.column_name", "__c.old_value", "__c.new_value")

@@ -258,3 +258,9 @@ def order_date_anomalies(orders: DataFrame, late_days: int = LATE_DAYS) -> DataF
 def run_order_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date problems of raw order deliveries per load date, for load monitoring."""
     return order_date_anomalies(source_table(spark, source_dir, "bronze_orders"))
+
+
+def run_customer_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer version changed relative to the one before it, attribute by attribute."""
+    dim = source_table(spark, source_dir, "silver_dim_customer")
+    return integrity.version_changes(dim, "customer_id", C.CUSTOMER_CHANGE_COLUMNS)

@@ -185,3 +185,16 @@ SELECT load_date, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE {_day_first("order_date")} > load_date) AS BIGINT) AS future_orders,
        CAST(count(*) FILTER (WHERE {_day_first("ship_date")} < {_day_first("order_date")}) AS BIGINT) AS ship_before_order
 FROM bronze_orders GROUP BY load_date"""
+
+
+CUSTOMER_VERSION_CHANGES_SQL = """
+WITH v AS (
+  SELECT *, lag(customer_name) OVER w AS prev_customer_name, lag(segment) OVER w AS prev_segment, lag(country) OVER w AS prev_country, lag(region) OVER w AS prev_region, lag(state) OVER w AS prev_state, lag(city) OVER w AS prev_city, lag(postal_code) OVER w AS prev_postal_code, lag(effective_date) OVER w AS prev_eff
+  FROM silver_dim_customer WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date ASC, customer_name ASC NULLS FIRST, segment ASC NULLS FIRST, country ASC NULLS FIRST, region ASC NULLS FIRST, state ASC NULLS FIRST, city ASC NULLS FIRST, postal_code ASC NULLS FIRST))
+SELECT customer_id, effective_date, 'customer_name' AS column_name, CAST(prev_customer_name AS VARCHAR) AS old_value, CAST(customer_name AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND customer_name IS DISTINCT FROM prev_customer_name
+UNION ALL SELECT customer_id, effective_date, 'segment' AS column_name, CAST(prev_segment AS VARCHAR) AS old_value, CAST(segment AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND segment IS DISTINCT FROM prev_segment
+UNION ALL SELECT customer_id, effective_date, 'country' AS column_name, CAST(prev_country AS VARCHAR) AS old_value, CAST(country AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND country IS DISTINCT FROM prev_country
+UNION ALL SELECT customer_id, effective_date, 'region' AS column_name, CAST(prev_region AS VARCHAR) AS old_value, CAST(region AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND region IS DISTINCT FROM prev_region
+UNION ALL SELECT customer_id, effective_date, 'state' AS column_name, CAST(prev_state AS VARCHAR) AS old_value, CAST(state AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND state IS DISTINCT FROM prev_state
+UNION ALL SELECT customer_id, effective_date, 'city' AS column_name, CAST(prev_city AS VARCHAR) AS old_value, CAST(city AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND city IS DISTINCT FROM prev_city
+UNION ALL SELECT customer_id, effective_date, 'postal_code' AS column_name, CAST(prev_postal_code AS VARCHAR) AS old_value, CAST(postal_code AS VARCHAR) AS new_value FROM v WHERE prev_eff IS NOT NULL AND postal_code IS DISTINCT FROM prev_postal_code"""

@@ -29,6 +29,7 @@ CASES = [
     ("clean_by_rules", checks.run_clean_by_rules, S.CLEAN_BY_RULES_SQL),
     ("validate_by_rules", checks.run_validate_by_rules, S.VALIDATE_BY_RULES_SQL),
     ("order_date_anomalies", checks.run_order_date_anomalies, S.ORDER_DATE_ANOMALIES_SQL),
+    ("customer_version_changes", checks.run_customer_version_changes, S.CUSTOMER_VERSION_CHANGES_SQL),
 ]
 
 
