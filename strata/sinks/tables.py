@@ -167,7 +167,7 @@ class TableStore:
         self.refresh(table)
         return obs
 
-    def replace_partitions(self, table: str, df: DataFrame, partitions: Iterable | None = None) -> Observation:
+    def replace_partitions(self, table: str, df: DataFrame, partitions: Iterable | None = None, drop_empty: bool = True) -> Observation:
         """Make ``df`` the new contents of the partitions it holds plus ``partitions``.
 
         ``partitions`` lists values of the (single) partition column that must be rewritten even
@@ -182,18 +182,21 @@ class TableStore:
         version = self.new_version_folder(table)
         obs = Observation()
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(pcol).mode("errorifexists").parquet(version)
-        self.adopt_partitions(table, version, partitions)
+        self.adopt_partitions(table, version, partitions, drop_empty)
         return obs
 
     def new_version_folder(self, table: str) -> str:
         """A fresh folder under the table's folder for a new version of some partitions."""
         return f"{self.location(table)}/_v/{uuid.uuid4().hex}"
 
-    def adopt_partitions(self, table: str, version: str, also_replace: Iterable | None = None) -> list:
+    def adopt_partitions(self, table: str, version: str, also_replace: Iterable | None = None, drop_empty: bool = True) -> list:
         """Point the table's partitions at the partition folders written under ``version``.
 
-        Partitions found there are switched (or added) one catalog operation each; values in
-        ``also_replace`` with no folder there are dropped from the catalog. Returns the values
+        Partitions found there are switched (or added) one catalog operation each. Values in
+        ``also_replace`` with no folder there are dropped from the catalog, or, with
+        ``drop_empty=False``, pointed at a new empty folder: a table that later receives appends
+        must keep such partitions registered, since an append to an unregistered partition writes
+        to its default folder, where files of the old contents remain. Returns the values
         switched."""
         pcol = self.partition_columns(table)[0]
         written = self._written_partitions(version, pcol)
@@ -208,11 +211,20 @@ class TableStore:
                     self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{path}'")
                 else:
                     self.spark.sql(f"ALTER TABLE {self.name(table)} ADD PARTITION ({spec}) LOCATION '{path}'")
-            elif value in existing:
+            elif value in existing and drop_empty:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
+            elif value in existing:
+                path = f"{version}/{pcol}={existing[value]}"
+                self._mkdirs(path)
+                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{path}'")
         self.refresh(table)
         return sorted(written, key=lambda v: (v is None, v))
 
+    def _mkdirs(self, folder: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
     def replace_all_partitions(self, table: str, df: DataFrame) -> Observation:
         """Replace every partition of a partitioned table (absent ones are dropped)."""
         pcol = self.partition_columns(table)[0]

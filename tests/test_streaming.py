@@ -71,6 +71,32 @@ def test_restart_and_replay_load_each_file_once(spark, setup):
     assert {r.run_id for r in log.collect()} == {"R_0", "R_1", "R_2"}
 
 
+def test_crash_between_write_and_commit_mark_is_undone(spark, setup):
+    root, store, spec = setup
+    deliver(root, "a.json", [order(1), order(2)], 1_000)
+    ckpt = os.path.join(root, "ckpt")
+
+    class CrashBeforeSuccess(SF.AuditedBatchSink):
+        """Fails once after writing rows, before logging success (made up for the test)."""
+
+        crashed = False
+
+        def _log(self, batch_id, status, start, rows, files, error):
+            if status == "SUCCESS" and not CrashBeforeSuccess.crashed:
+                CrashBeforeSuccess.crashed = True
+                raise RuntimeError("crash before the success row")
+            super()._log(batch_id, status, start, rows, files, error)
+
+    crashing = CrashBeforeSuccess(store, "bronze_orders", "s", "R", spec.path, root)
+    with pytest.raises(Exception):
+        SF.start_ingest_stream(spark, spec, crashing, ckpt, available_now=True).awaitTermination()
+    assert store.read("bronze_orders").count() == 2  # written, not marked
+    sink = SF.AuditedBatchSink(store, "bronze_orders", "s", "R", spec.path, root)
+    SF.start_ingest_stream(spark, spec, sink, ckpt, available_now=True).awaitTermination()
+    assert sorted(r.row_id for r in store.read("bronze_orders").collect()) == [1, 2]
+    assert sink.audit().filter("status = 'SUCCESS'").count() == 1
+
+
 def test_incremental_runs_load_only_new_files(spark, setup):
     root, store, spec = setup
     audit = AuditLog(store)
