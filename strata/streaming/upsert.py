@@ -5,7 +5,8 @@ with ``_dq_error``. Among the valid rows, the one with the greatest ingestion ti
 is upserted, unless the stream already applied a newer version of that row_id, so a late batch
 never overwrites a newer version. The versions applied are the stream's state: an append-only
 table of (row_id, ingestion time). Only the order years holding replaced or inserted rows are
-rewritten. Rows with a NULL row_id never match; each load date's valid one is inserted.
+rewritten. Rows with a NULL row_id never match; each load date's valid one is inserted, unless an
+identical row is already in the table (a replayed attempt).
 
 A batch is written once: its audit row, keyed by (stream, batch id), makes a replay a no-op.
 """
@@ -71,7 +72,17 @@ class UpsertBatchSink:
             applied = self.store.read(self.applied).filter(F.col("stream") == self.stream)
             newest = applied.groupBy("row_id").agg(F.max("ingestion_timestamp").alias("__applied_ts"))
             fresh = picked.join(newest, "row_id", "left").filter(F.col("__applied_ts").isNull() | (F.col("ingestion_timestamp") >= F.col("__applied_ts"))).drop("__applied_ts")
-            rows = C.curated_orders(fresh).persist()
+            curated = C.curated_orders(fresh)
+            # a row without row_id never matches; insert it only if an identical row is not
+            # already there, so replaying a crashed attempt adds nothing
+            keyless = curated.filter(F.col("row_id").isNull())
+            present = current.filter(F.col("row_id").isNull()).select(*keyless.columns)
+            same = None
+            for c in keyless.columns:
+                cond = keyless[c].eqNullSafe(present[c])
+                same = cond if same is None else same & cond
+            new_keyless = keyless.join(present, same, "left_anti")
+            rows = curated.filter(F.col("row_id").isNotNull()).unionByName(new_keyless).persist()
             years = C.affected_partitions(current, rows, ["row_id"], "order_year")
             merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(F.col("order_year").isin(years))
             written = self.store.replace_partitions(self.target, merged, years).get["rows"] if years else 0

@@ -173,3 +173,33 @@ def test_stream_upsert_never_lets_older_rows_win(spark, tmp_path):
     start_upsert_stream(spark, folder, sink, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
     rows = store.read("orders").collect()
     assert [(r.row_id, r.quantity) for r in rows] == [(1, 5)]
+
+
+def test_stream_upsert_replay_after_crash_adds_nothing(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
+    dims = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
+    schema = "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, product_id string, quantity bigint, price double, discount double, profit double, ingestion_timestamp timestamp, source_file_name string, run_id string, sales_channel string, load_date date"
+    ts, day = dt.datetime(2024, 7, 10, 1), dt.date(2024, 7, 10)
+    rows = [(1, "O1", "3/7/2024", None, "Air", "C1", "P1", 2, 1.0, 0.0, 0.5, ts, "f", "r", None, day), (None, "O2", "3/7/2024", None, "Air", "C1", "P1", 1, 2.0, 0.0, 0.5, ts, "f", "r", None, day)]
+    folder = str(tmp_path / "raw")
+    spark.createDataFrame(rows, schema).write.partitionBy("load_date").parquet(folder)
+
+    class CrashBeforeSuccess(UpsertBatchSink):
+        """Fails once after the upsert is written, before logging success (made up for the test)."""
+
+        crashed = False
+
+        def _log(self, batch_id, status, start, rows, error):
+            if status == "SUCCESS" and not CrashBeforeSuccess.crashed:
+                CrashBeforeSuccess.crashed = True
+                raise RuntimeError("crash before the success row")
+            super()._log(batch_id, status, start, rows, error)
+
+    ckpt = str(tmp_path / "ckpt")
+    with pytest.raises(Exception):
+        start_upsert_stream(spark, folder, CrashBeforeSuccess(store, dims, dims, "up", "R"), ckpt).awaitTermination()
+    first = sorted((r.row_id or 0, r.order_key) for r in store.read("orders").collect())
+    start_upsert_stream(spark, folder, UpsertBatchSink(store, dims, dims, "up", "R"), ckpt).awaitTermination()
+    again = sorted((r.row_id or 0, r.order_key) for r in store.read("orders").collect())
+    assert len(first) == 2 and again == first
