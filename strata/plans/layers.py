@@ -182,7 +182,8 @@ class Refresh:
 
     def orders(self) -> DataFrame:
         """Curated orders: valid latest lines upserted by row_id, partitioned by order_year;
-        only the years holding replaced or inserted lines are rewritten."""
+        only the years holding replaced or inserted lines are rewritten (into an empty store, the
+        previous curated orders and the upsert are written in one pass)."""
         if self.done("orders"):
             return self.table("orders")
         tagged = self.tagged_orders()
@@ -190,16 +191,18 @@ class Refresh:
         offered = self.valid_rows.get("orders")
         if offered is None:
             offered = valid.count()
-        if not self.store.exists("orders"):
-            # the curated orders of the previous refresh are the starting contents
-            self.store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
-            self.store.replace_partitions("orders", self.source("silver_orders").select(*C.ORDERS_SCHEMA.fieldNames()))
         with self.audit.step(self.run_id, "bronze_orders", "orders") as rec:
-            before = self.table("orders")
-            rows = C.curated_orders(valid)
-            years = C.affected_partitions(before, rows, ["row_id"], "order_year")
-            merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
-            self.store.replace_partitions("orders", merged, years)
+            if not self.store.exists("orders"):
+                # first refresh into this store: the previous curated orders and the upsert are
+                # written together, in one pass
+                self.store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
+                self.store.replace_partitions("orders", C.refine_orders(self.source("silver_orders"), valid))
+            else:
+                before = self.table("orders")
+                rows = C.curated_orders(valid)
+                years = C.affected_partitions(before, rows, ["row_id"], "order_year")
+                merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
+                self.store.replace_partitions("orders", merged, years)
             rec["rows"] = offered
         self._mark("orders")
         return self.table("orders")
