@@ -118,6 +118,14 @@ def test_csv_binds_by_header_name(spark, tmp_path):
     assert rows == [("1", " padded ", "12,50"), ("2", None, "3"), ("3", 'say "hi"', "9")]
 
 
+def test_csv_without_expected_header_fails(spark, tmp_path):
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    (folder / "x.csv").write_text("id,other\n1,2\n")
+    with pytest.raises(Exception, match="no header row"):
+        read_csv_by_header(spark, str(folder), ["id", "name"]).collect()
+
+
 def test_source_checks(spark, tmp_path):
     with pytest.raises(SourceCheckError):
         check_source(spark, str(tmp_path / "missing"))
