@@ -25,10 +25,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_tasks(spark: SparkSession) -> None:
-    """Prepare a session for Python tasks over whole texts: ship the code, keep Arrow batches small."""
+def text_tasks(spark: SparkSession, rows_per_batch: int = TEXT_ROWS_PER_BATCH) -> None:
+    """Prepare a session for Python tasks over large values: ship the code, keep Arrow batches small."""
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
