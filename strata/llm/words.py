@@ -82,7 +82,8 @@ def words(column: pa.Array, separators: np.ndarray, lower: bool = True) -> Itera
 
 
 def _split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower: bool, texts: slice) -> Words:
-    inside = ~separators[data]
+    folded = _LOWER[data] if lower else data
+    inside = ~separators[folded]
     # A word starts where the byte before is a separator or belongs to the text before.
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -91,7 +92,6 @@ def _split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    folded = _LOWER[data] if lower else data
     up, down = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
