@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.session import new_run_dir, ship_package
 
@@ -31,7 +32,7 @@ def text_tasks(spark: SparkSession, rows_per_batch: int = TEXT_ROWS_PER_BATCH) -
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each Arrow batch; batches for which it returns None yield no rows."""
     text_tasks(df.sparkSession)
 
