@@ -9,6 +9,7 @@ from strata.functions.text import col_of
 
 # Day-first pattern of the order files: one- or two-digit day and month, four-digit year.
 DAY_FIRST = "d/M/yyyy"
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def parse_date(c: Column | str, pattern: str) -> Column:
@@ -18,7 +19,9 @@ def parse_date(c: Column | str, pattern: str) -> Column:
 
 def parse_day_first(c: Column | str) -> Column:
     """'3/7/2024' and '03/07/2024' are 3 July 2024; ISO text, '31/2/2024', blanks and NULL give NULL."""
-    return parse_date(c, DAY_FIRST)
+    text = col_of(c).cast("string")
+    # The pattern alone also takes padded days and signed or longer years.
+    return F.when(text.rlike(DAY_FIRST_SHAPE), parse_date(text, DAY_FIRST))
 
 
 def calendar_columns(date_col: Column | str, prefix: str = "order") -> dict[str, Column]:

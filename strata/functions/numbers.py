@@ -24,7 +24,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 _SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
-_EXACT_LIMIT = 2.0**52  # scaled magnitudes below this are integers-plus-fraction exactly representable
+_LONG_LIMIT = 2.0**63  # doubles below this have a whole part that a BIGINT holds exactly
 
 
 def _split(a: Column) -> tuple[Column, Column]:
@@ -43,21 +43,24 @@ def double_to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> C
     x = col_of(c).cast("double")
     a = F.abs(x)
     m = F.lit(float(10**scale))
-    p = a * m
-    ah, al = _split(a)
+    # The whole part and the fraction are both exact; only the fraction is rounded.
+    whole = F.floor(a)
+    part = a - whole.cast("double")
+    p = part * m
+    ah, al = _split(part)
     mh, ml = _split(m)
-    err = ((ah * mh - p) + ah * ml + al * mh) + al * ml  # exact a*m == p + err
+    err = ((ah * mh - p) + ah * ml + al * mh) + al * ml  # exact part*m == p + err
     fl = F.floor(p).cast("double")
     k = fl - F.when((p == fl) & (err < 0), F.lit(1.0)).otherwise(F.lit(0.0))
     up = ((p - k) - F.lit(0.5)) + err >= 0
     n = k + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))
     unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
-    magnitude = n.cast("long").cast(DecimalType(38, 0)) * unit
+    magnitude = whole.cast(DecimalType(19, 0)) + (n.cast("long").cast(DecimalType(16, 0)) * unit).cast(DecimalType(17 + scale, scale))
     signed = F.when(x < 0, -magnitude).otherwise(magnitude)
     target = DecimalType(precision, scale)
     return (
         F.when(x.isNull() | F.isnan(x) | (a == float("inf")), F.lit(None).cast(target))
-        .when(p >= _EXACT_LIMIT, x.try_cast(target))
+        .when(a >= _LONG_LIMIT, x.try_cast(target))
         .otherwise(signed.try_cast(target))
     )
 

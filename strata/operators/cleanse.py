@@ -82,7 +82,7 @@ def clean_column(c: Column, rule: Rule, kind: str) -> tuple[Column, str]:
     if rtype == "regex":
         return F.trim(F.regexp_replace(c.cast("string"), rule.format or "", "")), "string"
     if rtype == "case":
-        mode = (rule.format or "").lower()
+        mode = rule.format
         if mode == "lower":
             return F.lower(F.trim(c)), "string"
         if mode == "upper":
