@@ -9,6 +9,8 @@ rows alone, so a retried or repeated run gives the same keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,12 @@ def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], st
     """
     order: list[Column] = [F.col(k).asc_nulls_first() for k in business_keys]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c not in business_keys and _orderable(df, c)]
-    hashed = F.xxhash64(*[F.col(k) for k in business_keys]) if business_keys else F.xxhash64(*[F.col(c) for c in df.columns])
+    whole = F.xxhash64(*[F.col(c) for c in df.columns if _orderable(df, c)])
+    # rows without a full business key would all share one bucket
+    hashed = whole
+    if business_keys:
+        full_key = reduce(and_, [F.col(k).isNotNull() for k in business_keys])
+        hashed = F.when(full_key, F.xxhash64(*[F.col(k) for k in business_keys])).otherwise(whole)
     with_bucket = df.withColumn(_BUCKET, F.pmod(hashed, F.lit(buckets)))
     rn = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).cast("long")
     key = F.lit(int(start_after)) + (rn - 1) * F.lit(int(buckets)) + F.col(_BUCKET) + 1
@@ -49,6 +56,7 @@ def assign_keys(
 ) -> DataFrame:
     """Give every row a surrogate key: rows whose business key exists in ``existing`` keep the
     smallest existing key for it; the others get fresh unique keys above the existing maximum.
+    Of several rows with one known business key, the first by their other columns keeps the key.
     NULL business keys never match. Existing keys are first narrowed to the incoming business
     keys (a semi join), so only matching rows are aggregated and shuffled."""
     not_null = F.lit(True)
@@ -64,6 +72,11 @@ def assign_keys(
     )
     joined = rows.drop(key_column) if key_column in rows.columns else rows
     joined = joined.join(known, list(business_keys), "left")
+    others = [F.col(c) for c in rows.columns if c not in (*business_keys, key_column) and _orderable(rows, c)]
+    # rows without a known key need no comparison: they are spread by their other columns
+    repeats = Window.partitionBy(*business_keys, F.when(F.col("__known_key").isNull(), F.xxhash64(*(others or [F.lit(1)]))))
+    first = F.row_number().over(repeats.orderBy(*(others or [F.lit(1)]))) == 1
+    joined = joined.withColumn("__known_key", F.when(first, F.col("__known_key")))
     old = joined.filter(F.col("__known_key").isNotNull()).withColumn(key_column, F.col("__known_key")).drop("__known_key")
     fresh = joined.filter(F.col("__known_key").isNull()).drop("__known_key")
     fresh = number_rows(fresh, key_column, business_keys, max_key(existing, key_column), buckets)

@@ -57,6 +57,13 @@ def affected_partitions(target: DataFrame, source: DataFrame, keys: Sequence[str
     return [r[0] for r in values]
 
 
+def in_partitions(partition_column: str, values: Sequence) -> Column:
+    """Whether a row lies in one of the partitions ``values``, among which may be NULL."""
+    found = F.col(partition_column).isin([v for v in values if v is not None])
+    found = F.coalesce(found, F.lit(False))
+    return found | F.col(partition_column).isNull() if None in values else found
+
+
 def scd2_merge(
     target: DataFrame,
     source: DataFrame,

@@ -27,7 +27,7 @@ from strata.functions.dates import calendar_columns
 from strata.functions.numbers import parse_number, sales_amount
 from strata.operators.cleanse import clean_by_rules
 from strata.operators.dedup import deduplicate, latest_per_key
-from strata.operators.merge import OPEN_END, affected_partitions, scd2_merge, upsert
+from strata.operators.merge import OPEN_END, affected_partitions, in_partitions, scd2_merge, upsert
 from strata.operators.quality import ERROR, split_valid, tag_by_rules
 from strata.plans.rulesets import CUSTOMER_RULES, ORDER_RULES, PRODUCT_RULES
 
@@ -247,9 +247,22 @@ def sales_rows(orders: DataFrame, customer_dimension: DataFrame, product_dimensi
 
 
 def build_sales_fact(existing_sales: DataFrame, orders: DataFrame, customer_dimension: DataFrame, product_dimension: DataFrame, as_of: dt.date, buckets: int = 256) -> DataFrame:
-    """New sales fact contents: enriched order lines upserted by row_id, keyed by sales_key."""
+    """New sales fact contents: enriched order lines upserted by row_id, keyed by sales_key.
+
+    ``orders`` is the whole curated order table, so its lines without a row_id replace all such
+    lines of the fact: no key tells them apart, and adding them would repeat them on every refresh.
+    """
     rows = sales_rows(orders, customer_dimension, product_dimension, as_of)
-    return upsert(existing_sales.select(*[f.name for f in SALES_SCHEMA.fields]), rows, ["row_id"], key_column="sales_key", buckets=buckets)
+    keyed = existing_sales.filter(F.col("row_id").isNotNull())
+    return upsert(keyed.select(*[f.name for f in SALES_SCHEMA.fields]), rows, ["row_id"], key_column="sales_key", buckets=buckets)
+
+
+def touched_sales_years(existing_sales: DataFrame, orders: DataFrame) -> list:
+    """Order years that ``build_sales_fact`` can change: those of the incoming lines, of the lines
+    they replace, and of the fact's lines without a row_id."""
+    years = set(affected_partitions(existing_sales, orders, ["row_id"], "order_year"))
+    keyless = existing_sales.filter(F.col("row_id").isNull()).select("order_year").distinct()
+    return list(years | {r[0] for r in keyless.collect()})
 
 
 # --- gold and reports --------------------------------------------------------------------------

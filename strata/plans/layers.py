@@ -201,7 +201,7 @@ class Refresh:
                 before = self.table("orders")
                 rows = C.curated_orders(valid)
                 years = C.affected_partitions(before, rows, ["row_id"], "order_year")
-                merged = C.refine_orders(before, valid).filter(F.col("order_year").isin(years))
+                merged = C.refine_orders(before, valid).filter(C.in_partitions("order_year", years))
                 self.store.replace_partitions("orders", merged, years)
             rec["rows"] = offered
         self._mark("orders")

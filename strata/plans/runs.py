@@ -219,23 +219,21 @@ def changed_partitions(before: DataFrame, after: DataFrame, partition_column: st
 def refresh_gold_incrementally(refresh: Refresh, orders: DataFrame) -> list:
     """Upsert ``orders`` into the sales fact and recompute only the gold years that changed.
 
-    The years to compare are those an upsert can touch (years of incoming rows and of the rows
-    they replace); within them the old and new sales are diffed, so a year whose rows came back
+    The years to compare are those the upsert can touch; within them the old and new sales are diffed, so a year whose rows came back
     identical is left alone. Returns the recomputed years."""
     store = refresh.store
     customers, products = refresh.customers(), refresh.products()
     before = refresh.table("sales")
-    rows = C.sales_rows(orders, customers, products, refresh.as_of)
-    touched = C.affected_partitions(before, rows, ["row_id"], "order_year")
+    touched = C.touched_sales_years(before, orders)
     after = C.build_sales_fact(before, orders, customers, products, refresh.as_of)
-    scoped_before = before.filter(F.col("order_year").isin(touched))
-    scoped_after = after.filter(F.col("order_year").isin(touched))
+    scoped_before = before.filter(C.in_partitions("order_year", touched))
+    scoped_after = after.filter(C.in_partitions("order_year", touched))
     years = changed_partitions(scoped_before, scoped_after, "order_year")
     with refresh.audit.step(refresh.run_id, "orders", "sales") as rec:
         rec["rows"] = store.replace_partitions("sales", scoped_after, touched).get["rows"]
     sales = refresh.table("sales")
     with refresh.audit.step(refresh.run_id, "sales", "gold_profit") as rec:
-        recomputed = C.gold_profit(sales.filter(F.col("order_year").isin(years)))
+        recomputed = C.gold_profit(sales.filter(C.in_partitions("order_year", years)))
         rec["rows"] = store.replace_partitions("gold_profit", recomputed, years).get["rows"]
     return years
 

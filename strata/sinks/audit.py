@@ -65,7 +65,7 @@ class AuditLog:
         try:
             yield record
         except Exception as exc:
-            self.log(run_id, source, target, "FAILED", start, utcnow(), 0, f"{type(exc).__name__}: {exc}"[:4000])
+            self.log(run_id, source, target, "FAILED", start, utcnow(), 0, f"{type(exc).__name__}: {exc}")
             raise
         self.log(run_id, source, target, "SUCCESS", start, utcnow(), record["rows"], None)
 

@@ -84,14 +84,14 @@ class UpsertBatchSink:
             new_keyless = keyless.join(present, same, "left_anti")
             rows = curated.filter(F.col("row_id").isNotNull()).unionByName(new_keyless).persist()
             years = C.affected_partitions(current, rows, ["row_id"], "order_year")
-            merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(F.col("order_year").isin(years))
+            merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(C.in_partitions("order_year", years))
             written = self.store.replace_partitions(self.target, merged, years).get["rows"] if years else 0
             n = rows.count()
             self.store.append(self.applied, rows.filter(F.col("row_id").isNotNull()).select(F.lit(self.stream).alias("stream"), "row_id", "ingestion_timestamp"))
             rows.unpersist()
             tagged.unpersist()
         except Exception as exc:
-            self._log(batch_id, "FAILED", start, 0, f"{type(exc).__name__}: {exc}"[:4000])
+            self._log(batch_id, "FAILED", start, 0, f"{type(exc).__name__}: {exc}")
             raise
         self._log(batch_id, "SUCCESS", start, n, None)
 

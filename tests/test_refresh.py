@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strata.plans import curated as C
 from strata.plans.history import StepwiseReplay, customer_history, customer_step, product_history, product_step
 from strata.plans.layers import Refresh
+from strata.plans.runs import run_gold_incremental_refresh, run_gold_profit
 from strata.session import new_run_dir, source_table
 from strata.sinks.tables import TableStore
 
@@ -54,3 +55,20 @@ def test_history_laws(spark, sf0001):
     )
     assert w.count() == 0
     assert dim.filter(F.col("current_flag") & (F.col("expiry_date") != F.lit(dt.date(9999, 12, 31)))).count() == 0
+
+
+def test_sales_refreshed_again_add_no_lines(spark, odd):
+    """The odd tables hold curated orders without a row_id, which no key can match."""
+    store = TableStore(spark, new_run_dir(spark, "sales-test"))
+    Refresh(spark, odd, store=store, run_id="sales-1").sales()
+    second = Refresh(spark, odd, store=store, run_id="sales-2")
+    sales, orders = second.sales(), second.table("orders")
+    assert orders.filter("row_id IS NULL").count() > 0
+    assert sales.count() == orders.count() == sales.select("sales_key").distinct().count()
+
+
+def test_incremental_gold_equals_full_gold(spark, odd):
+    def rows(gold):
+        return sorted(map(str, gold.select(*C.GOLD_SCHEMA.fieldNames()).collect()))
+
+    assert rows(run_gold_incremental_refresh(spark, odd)) == rows(run_gold_profit(spark, odd))

@@ -111,6 +111,32 @@ def test_incremental_runs_load_only_new_files(spark, setup):
     assert [r.records_ingested for r in audit.read().orderBy("start_time").collect()] == [1, 2, 0]
 
 
+def test_new_fields_arrive_as_new_columns(spark, setup):
+    root, store, spec = setup
+    deliver(root, "a.json", [order(1)], 1_000)
+    ckpt = os.path.join(root, "ckpt")
+    SF.load_new_files(spark, spec, SF.AuditedBatchSink(store, "bronze_orders", "inc", "run1", spec.path, root), ckpt)
+    deliver(root, "b.json", [{**order(2), "Gift Note": "thanks"}], 2_000)
+    SF.load_new_files(spark, spec, SF.AuditedBatchSink(store, "bronze_orders", "inc", "run2", spec.path, root), ckpt)
+    assert {r.row_id: r.gift_note for r in store.read("bronze_orders").collect()} == {1: None, 2: "thanks"}
+    I.load_files(spark, spec, store, AuditLog(store), "run3", dt.date(2025, 1, 1))
+    notes = store.read("bronze_orders").filter("run_id = 'run3'").select("row_id", "gift_note").collect()
+    assert sorted(map(tuple, notes)) == [(1, None), (2, "thanks")]
+
+
+def test_incremental_csv_binds_by_header(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    I.ensure_raw_table(store, "bronze_products", I.BRONZE_PRODUCTS_DDL)
+    folder = tmp_path / "products"
+    folder.mkdir()
+    (folder / "a[1].csv").write_text("Product ID,Category,Sub-Category,Product Name,State,Price per product\nP1,Toys,Cars,\"Red, small\",Ohio,1.5\n")
+    (folder / "b.csv").write_text("Colour,State,Category,Product ID,Sub-Category,Product Name,Price per product\nblue,Utah,Toys,P2,Cars,Van,2\n")
+    spec = I.product_spec(str(folder))
+    SF.load_new_files(spark, spec, SF.AuditedBatchSink(store, "bronze_products", "csv", "run1", spec.path), str(tmp_path / "ckpt"))
+    rows = store.read("bronze_products").select("product_id", "product_name", "state", "price_per_product", "colour").collect()
+    assert sorted(map(tuple, rows), key=str) == [("P1", "Red, small", "Ohio", "1.5", None), ("P2", "Van", "Utah", "2", "blue")]
+
+
 def test_empty_folder_fails_unaudited(spark, setup):
     root, store, spec = setup
     os.makedirs(spec.path, exist_ok=True)

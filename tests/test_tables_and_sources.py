@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from strata.plans import ingest
 from strata.sinks import layout
 from strata.sinks.audit import AuditLog
 from strata.sinks.export import export_csv, read_csv_export
@@ -118,6 +119,17 @@ def test_csv_binds_by_header_name(spark, tmp_path):
     assert rows == [("1", " padded ", "12,50"), ("2", None, "3"), ("3", 'say "hi"', "9")]
 
 
+def test_workbook_loads_keep_new_columns(spark, store, tmp_path):
+    folder = tmp_path / "books"
+    folder.mkdir()
+    write_xlsx(str(folder / "a.xlsx"), [["Customer ID", "Loyalty Tier"], ["C1", "gold"]], False)
+    write_xlsx(str(folder / "b.xlsx"), [["Customer ID", "Customer Name"], ["C2", "Ann"]], False)
+    ingest.ensure_raw_table(store, "bronze_customers", ingest.BRONZE_CUSTOMERS_DDL)
+    ingest.load_files(spark, ingest.customer_spec(str(folder)), store, AuditLog(store), "r", dt.date(2025, 1, 1))
+    rows = store.read("bronze_customers").select("customer_id", "name", "loyalty_tier").collect()
+    assert sorted(map(tuple, rows)) == [("C1", None, "gold"), ("C2", "Ann", None)]
+
+
 def test_csv_without_expected_header_fails(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
