@@ -4,6 +4,9 @@ A join spec is ``{type, table | frame, alias, condition, join_type}``: ``type``
 or ``shuffle``; ``condition`` is a SQL expression over the aliases; ``join_type`` is any Spark join
 type (inner, left, right, full, cross, semi, anti). Chains apply left to right and keep aliases.
 
+A third type, ``current_dimension``, is ``{type, table | frame, key, columns}``: it adds the listed
+``columns`` (name in the dimension to name in the result) of the dimension's current row.
+
 A ``broadcast`` join hints the lookup only after a bounded count proves it has at most
 ``max_broadcast_rows`` rows; a larger lookup is joined without the hint, and adaptive execution
 still broadcasts it at run time if its measured size is small.
@@ -40,7 +43,7 @@ def join_shuffle(source: DataFrame, lookup: DataFrame, alias: str, condition: st
     return source.join(lookup.alias(alias), F.expr(condition), join_type)
 
 
-JOIN_TYPES = ("broadcast", "shuffle")
+JOIN_TYPES = ("broadcast", "shuffle", "current_dimension")
 
 
 def _lookup(spark: SparkSession, spec: Mapping, tables: Mapping[str, DataFrame] | None) -> DataFrame:
@@ -61,6 +64,10 @@ def apply_joins(source: DataFrame, joins: Iterable[Mapping], tables: Mapping[str
     out = source
     for j in joins:
         lookup = _lookup(source.sparkSession, j, tables)
+        if j["type"] == "current_dimension":
+            added = [F.col(f"d.{name}").alias(alias) for name, alias in j["columns"].items()]
+            out = join_current_dimension(out, lookup, j["key"]).select("f.*", *added)
+            continue
         how = j.get("join_type", "inner")
         if j["type"] == "broadcast":
             out = join_broadcast(out, lookup, j["alias"], j["condition"], how)

@@ -6,7 +6,7 @@
 
 Every job reads its inputs from the source folder (raw tables and the previous curated tables)
 or from tables written earlier in the same refresh, writes its outputs, and appends one typed
-audit row per table written, for failures as well as successes. A job whose outputs are already
+audit row per table written, for failures (of the checks before a write, too) as well as successes. A job whose outputs are already
 audited as written for this run id is skipped, so re-running a stopped refresh with the same run
 id finishes the remaining jobs without writing anything twice.
 
@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import ERROR
+from strata.operators.rules import Rule
 from strata.plans import curated as C
+from strata.plans.rulesets import CUSTOMER_RULES, ORDER_RULES, PRODUCT_RULES
 from strata.session import new_run_dir, new_run_id, source_table
 from strata.sinks.audit import AuditLog
 from strata.sinks.tables import TableStore
@@ -42,9 +44,13 @@ class Refresh:
         run_id: str | None = None,
         as_of: dt.date = DEFAULT_AS_OF,
         sources: dict[str, DataFrame] | None = None,
+        rules: dict[str, list[Rule]] | None = None,
     ):
+        """``sources`` replaces tables of ``source_dir``; ``rules`` replaces the built-in quality
+        rules of ``customers``, ``products`` or ``orders``."""
         self.spark = spark
         self.sources = dict(sources or {})
+        self.rules = {"customers": CUSTOMER_RULES, "products": PRODUCT_RULES, "orders": ORDER_RULES, **(rules or {})}
         self.source_dir = source_dir
         self.store = store or TableStore(spark, new_run_dir(spark, "refresh"))
         self.audit = AuditLog(self.store)
@@ -87,7 +93,9 @@ class Refresh:
         return self.store.read(table)
 
     def append_rows(self, table: str, df: DataFrame, source: str, partition_by=()) -> int:
-        """Append and audit; the table is created on first use."""
+        """Append and audit, unless this run id already did; the table is created on first use."""
+        if self.done(table):
+            return 0
         with self.audit.step(self.run_id, source, table) as rec:
             if not self.store.exists(table):
                 self.store.create(table, df.schema, partition_by)
@@ -122,7 +130,8 @@ class Refresh:
         """Type-2 customer dimension refreshed from the latest raw customer rows."""
         if self.done("dim_customer"):
             return self.store.read("dim_customer")
-        tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers")))
+        with self.audit.failures(self.run_id, "bronze_customers", "dim_customer"):
+            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"]))
         self.tagged["customers"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
@@ -136,7 +145,8 @@ class Refresh:
         """Customer dimension rebuilt as a plain current snapshot (contents replaced)."""
         if self.done("dim_customer_snapshot"):
             return self.store.read("dim_customer_snapshot")
-        tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers")))
+        with self.audit.failures(self.run_id, "bronze_customers", "dim_customer_snapshot"):
+            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"]))
         self.append_rows("customer_quarantine", tagged.filter(F.col(ERROR).isNotNull()), "bronze_customers")
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         snapshot = valid.select(
@@ -157,7 +167,8 @@ class Refresh:
         """Type-2 product dimension refreshed from the latest raw product rows."""
         if self.done("dim_product"):
             return self.store.read("dim_product")
-        tagged = self.stage("products", C.product_candidates(self.source("bronze_products")))
+        with self.audit.failures(self.run_id, "bronze_products", "dim_product"):
+            tagged = self.stage("products", C.product_candidates(self.source("bronze_products"), self.rules["products"]))
         self.tagged["products"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
@@ -174,8 +185,9 @@ class Refresh:
         if "orders" in self.tagged:
             return self.tagged["orders"]
         products, customers = self.products(), self.customers()
-        tagged = C.tag_orders(C.latest_orders(self.source("bronze_orders")), products, customers)
-        tagged_table = self.stage("orders", tagged)
+        with self.audit.failures(self.run_id, "bronze_orders", "orders"):
+            tagged = C.tag_orders(C.latest_orders(self.source("bronze_orders")), products, customers, self.rules["orders"])
+            tagged_table = self.stage("orders", tagged)
         self.append_rows("order_quarantine", tagged_table.filter(F.col(ERROR).isNotNull()), "bronze_orders")
         self.tagged["orders"] = tagged_table
         return tagged_table

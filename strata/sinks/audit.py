@@ -56,17 +56,24 @@ class AuditLog:
         values = [tuple(row.get(f.name) for f in self.schema.fields)]
         self.store.append(self.table, self.spark.createDataFrame(values, self.schema))
 
+    @contextmanager
+    def failures(self, run_id: str, source: str, target: str):
+        """Audit work that prepares a write of ``target``: only a failure is logged, and re-raised."""
+        start = utcnow()
+        try:
+            yield
+        except Exception as exc:
+            self.log(run_id, source, target, "FAILED", start, utcnow(), 0, f"{type(exc).__name__}: {exc}")
+            raise
+
     @contextmanager
     def step(self, run_id: str, source: str, target: str):
         """Audit one write: the body sets ``record["rows"]``; success and failure are both logged,
         and a failure is re-raised."""
         record = {"rows": 0}
         start = utcnow()
-        try:
+        with self.failures(run_id, source, target):
             yield record
-        except Exception as exc:
-            self.log(run_id, source, target, "FAILED", start, utcnow(), 0, f"{type(exc).__name__}: {exc}")
-            raise
         self.log(run_id, source, target, "SUCCESS", start, utcnow(), record["rows"], None)
 
     def read(self):

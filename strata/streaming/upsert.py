@@ -48,23 +48,29 @@ class UpsertBatchSink:
         store.create(audit_table, STREAM_AUDIT_SCHEMA)
         store.create(self.applied, StructType.fromDDL("stream string, row_id bigint, ingestion_timestamp timestamp"))
 
-    def committed(self, batch_id: int) -> bool:
+    def statuses(self, batch_id: int) -> set[str]:
+        """How earlier attempts of a batch stand in the audit log (a few rows per batch)."""
         df = self.store.read(self.audit_table)
-        return df.filter((F.col("stream") == self.stream) & (F.col("batch_id") == batch_id) & (F.col("status") == "SUCCESS")).limit(1).count() > 0
+        rows = df.filter((F.col("stream") == self.stream) & (F.col("batch_id") == batch_id)).select("status").collect()
+        return {r[0] for r in rows}
 
     def _log(self, batch_id, status, start, rows, error) -> None:
         row = [(self.stream, f"{self.run_id}_{batch_id}", int(batch_id), "raw orders", self.target, status, start, utcnow(), int(rows), 0, error)]
         self.store.append(self.audit_table, self.store.spark.createDataFrame(row, STREAM_AUDIT_SCHEMA))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.committed(batch_id):
+        earlier = self.statuses(batch_id)
+        if "SUCCESS" in earlier:
             return
         start = utcnow()
+        self._log(batch_id, "PENDING", start, 0, None)
         try:
             tagged = C.tag_orders(batch, self.products, self.customers).persist()
             rejected = tagged.filter(F.col(ERROR).isNotNull())
             if not self.store.exists(self.quarantine):
                 self.store.create(self.quarantine, rejected.schema)
+            if earlier:  # an attempt that stopped may have written them
+                rejected = rejected.exceptAll(self.store.read(self.quarantine).select(*rejected.columns))
             self.store.append(self.quarantine, rejected)
             valid = tagged.filter(F.col(ERROR).isNull()).withColumn("__key", batch_key())
             picked = C.pick_latest(valid, ["row_id", "__key"]).drop("__key", ERROR)

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import curated as C
 from strata.plans.history import StepwiseReplay, customer_history, customer_step, product_history, product_step
 from strata.plans.layers import Refresh
 from strata.plans.runs import run_gold_incremental_refresh, run_gold_profit
+from strata.plans.specs import run_refine_by_spec
 from strata.session import new_run_dir, source_table
 from strata.sinks.tables import TableStore
 
@@ -72,3 +74,36 @@ def test_incremental_gold_equals_full_gold(spark, odd):
         return sorted(map(str, gold.select(*C.GOLD_SCHEMA.fieldNames()).collect()))
 
     assert rows(run_gold_incremental_refresh(spark, odd)) == rows(run_gold_profit(spark, odd))
+
+
+def test_stop_after_quarantine_repeats_nothing(spark, sf0001, monkeypatch):
+    store = TableStore(spark, new_run_dir(spark, "stop-test"))
+    first = Refresh(spark, sf0001, store=store, run_id="stop-1")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt  # made up for the test: stopped between two writes
+
+    monkeypatch.setattr(first, "write_table", stop)
+    with pytest.raises(KeyboardInterrupt):
+        first.customers()
+    rejected = store.read("customer_quarantine").count()
+    second = Refresh(spark, sf0001, store=store, run_id="stop-1")
+    second.customers()
+    assert store.read("customer_quarantine").count() == rejected > 0
+    targets = [r.target for r in second.audit.read().collect()]
+    assert sorted(targets) == ["customer_quarantine", "dim_customer"]
+
+
+def test_failure_before_a_write_leaves_one_failed_row(spark, sf0001):
+    raw = source_table(spark, sf0001, "bronze_customers").withColumn("name", F.raise_error(F.lit("unreadable name")).cast("string"))
+    refresh = Refresh(spark, sf0001, run_id="fail-1", sources={"bronze_customers": raw})
+    with pytest.raises(Exception, match="unreadable name"):
+        refresh.customers()
+    assert [(r.target, r.status) for r in refresh.audit.read().collect()] == [("dim_customer", "FAILED")]
+
+
+def test_refresh_by_specs_gives_the_same_gold(spark, sf0001):
+    store = TableStore(spark, new_run_dir(spark, "spec-test"))
+    run_refine_by_spec(spark, sf0001, run_id="spec-1", store=store)
+    expected = sorted(map(str, run_gold_profit(spark, sf0001).select(*C.GOLD_SCHEMA.names).collect()))
+    assert sorted(map(str, C.gold_profit(store.read("sales")).collect())) == expected
