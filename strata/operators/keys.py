@@ -26,13 +26,16 @@ def max_key(df: DataFrame, key_column: str) -> int:
     return int(value) if value is not None else 0
 
 
-def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], start_after: int = 0, buckets: int = 256) -> DataFrame:
+def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], start_after: int = 0, buckets: int | None = None) -> DataFrame:
     """Add ``key_column``: unique keys above ``start_after``, a function of the rows alone.
 
     Row ``rn`` of bucket ``b`` gets ``start_after + (rn - 1) * buckets + b + 1``: buckets own
     disjoint residues, so keys never collide, no count of any bucket is needed first, and the
-    input is computed once. Hashing spreads rows evenly, so the gaps stay small.
+    input is computed once. Hashing spreads rows evenly, so the gaps stay small. There are as many
+    buckets as ``spark.sql.shuffle.partitions``, the setting that follows the data's size, and at
+    least 256.
     """
+    buckets = buckets or max(256, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order: list[Column] = [F.col(k).asc_nulls_first() for k in business_keys]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c not in business_keys and _orderable(df, c)]
     whole = F.xxhash64(*[F.col(c) for c in df.columns if _orderable(df, c)])
@@ -52,7 +55,7 @@ def assign_keys(
     existing: DataFrame,
     business_keys: Sequence[str],
     key_column: str,
-    buckets: int = 256,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Give every row a surrogate key: rows whose business key exists in ``existing`` keep the
     smallest existing key for it; the others get fresh unique keys above the existing maximum.

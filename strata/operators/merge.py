@@ -31,7 +31,7 @@ def _no_null_key(keys: Sequence[str]) -> Column:
     return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], key_column: str | None = None, buckets: int = 256) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], key_column: str | None = None, buckets: int | None = None) -> DataFrame:
     """New contents of ``target`` after upserting ``source`` on ``keys``.
 
     With ``key_column``, a replacing row keeps the smallest surrogate key of the rows it replaces

@@ -197,7 +197,7 @@ def curated_orders(valid: DataFrame) -> DataFrame:
     return shaped.select(*[f.name for f in ORDERS_SCHEMA.fields if f.name != "order_key"])
 
 
-def refine_orders(target: DataFrame, valid: DataFrame, buckets: int = 256) -> DataFrame:
+def refine_orders(target: DataFrame, valid: DataFrame, buckets: int | None = None) -> DataFrame:
     """New curated order contents: valid rows upserted by row_id with stable surrogate keys."""
     rows = curated_orders(valid)
     return upsert(target.select(*[f.name for f in ORDERS_SCHEMA.fields]), rows, ["row_id"], key_column="order_key", buckets=buckets)
@@ -246,7 +246,7 @@ def sales_rows(orders: DataFrame, customer_dimension: DataFrame, product_dimensi
     )
 
 
-def build_sales_fact(existing_sales: DataFrame, orders: DataFrame, customer_dimension: DataFrame, product_dimension: DataFrame, as_of: dt.date, buckets: int = 256) -> DataFrame:
+def build_sales_fact(existing_sales: DataFrame, orders: DataFrame, customer_dimension: DataFrame, product_dimension: DataFrame, as_of: dt.date, buckets: int | None = None) -> DataFrame:
     """New sales fact contents: enriched order lines upserted by row_id, keyed by sales_key.
 
     ``orders`` is the whole curated order table, so its lines without a row_id replace all such

@@ -68,13 +68,13 @@ def product_history(bronze_products: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dim.select(*C.DIM_PRODUCT_SCHEMA.fieldNames()), tagged.filter(F.col(ERROR).isNotNull())
 
 
-def replay_orders(target: DataFrame, bronze_orders: DataFrame, product_dimension: DataFrame, customer_dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(curated orders after upserting every load date in turn, rejects of every step).
+def replay_orders(target: DataFrame, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(curated orders after upserting every load date in turn, rejects of every step), from all
+    raw order rows as tagged by ``curated.tag_orders``. The rows are read several times: stage them.
 
     Each date contributes its latest row per row_id if valid. Across dates the last valid
     contribution wins; rows with NULL row_id never match, so each date's valid one is inserted.
     """
-    tagged = C.tag_orders(bronze_orders, product_dimension, customer_dimension)
     picked = C.pick_latest(tagged, [STEP, "row_id"])
     valid = picked.filter(F.col(ERROR).isNull()).drop(ERROR)
     keyed = deduplicate(valid.filter(F.col("row_id").isNotNull()), ["row_id"], [{"column": STEP, "direction": "desc"}, {"column": "ingestion_timestamp", "direction": "desc"}])

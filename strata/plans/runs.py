@@ -184,7 +184,9 @@ def run_orders_upsert_replay(spark: SparkSession, source_dir: str, as_of: dt.dat
 
     refresh = Refresh(spark, source_dir, as_of=as_of)
     products, customers = refresh.products(), refresh.customers()
-    new, rejected = replay_orders(refresh.source("silver_orders"), refresh.source("bronze_orders"), products, customers)
+    with refresh.audit.failures(refresh.run_id, "bronze_orders", "orders"):
+        tagged = refresh.stage("orders", C.tag_orders(refresh.source("bronze_orders"), products, customers))
+    new, rejected = replay_orders(refresh.source("silver_orders"), tagged)
     refresh.append_rows("order_quarantine", rejected, "bronze_orders")
     refresh.write_table("orders", new, "bronze_orders", partition_by=["order_year"])
     return refresh.table("orders")

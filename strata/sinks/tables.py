@@ -153,6 +153,8 @@ class TableStore:
         out = conform(df, schema, strict_types=evolve)
         obs = observation or Observation()
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
+        # rows of a micro-batch are written by the stream's own session: drop this one's file list
+        self.refresh(table)
         return obs
 
     def replace(self, table: str, df: DataFrame) -> Observation:

@@ -92,3 +92,11 @@ def test_assign_keys(spark):
     rows = spark.createDataFrame([(1,), (2,), (3,), (4,)], "row_id bigint")
     out = {r.row_id: r.order_key for r in assign_keys(rows, existing, ["row_id"], "order_key").collect()}
     assert out[1] == 90 and out[2] == 120 and min(out[3], out[4]) > 120 and out[3] != out[4]
+
+
+def test_repeated_known_key_keeps_its_surrogate_key_once(spark):
+    known = spark.createDataFrame([(7, 1)], "sk long, id long")
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (None, "d"), (None, "d")], "id long, v string")
+    keyed = assign_keys(rows, known, ["id"], "sk").collect()
+    assert [r.v for r in keyed if r.sk == 7] == ["a"]
+    assert len({r.sk for r in keyed}) == 5

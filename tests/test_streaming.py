@@ -208,6 +208,7 @@ def test_stream_upsert_replay_after_crash_adds_nothing(spark, tmp_path):
     schema = "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, product_id string, quantity bigint, price double, discount double, profit double, ingestion_timestamp timestamp, source_file_name string, run_id string, sales_channel string, load_date date"
     ts, day = dt.datetime(2024, 7, 10, 1), dt.date(2024, 7, 10)
     rows = [(1, "O1", "3/7/2024", None, "Air", "C1", "P1", 2, 1.0, 0.0, 0.5, ts, "f", "r", None, day), (None, "O2", "3/7/2024", None, "Air", "C1", "P1", 1, 2.0, 0.0, 0.5, ts, "f", "r", None, day)]
+    rows.append((3, "O3", "3/7/2024", None, "Air", "unknown", "P1", 1, 2.0, 0.0, 0.5, ts, "f", "r", None, day))
     folder = str(tmp_path / "raw")
     spark.createDataFrame(rows, schema).write.partitionBy("load_date").parquet(folder)
 
@@ -229,3 +230,4 @@ def test_stream_upsert_replay_after_crash_adds_nothing(spark, tmp_path):
     start_upsert_stream(spark, folder, UpsertBatchSink(store, dims, dims, "up", "R"), ckpt).awaitTermination()
     again = sorted((r.row_id or 0, r.order_key) for r in store.read("orders").collect())
     assert len(first) == 2 and again == first
+    assert [r.row_id for r in store.read("order_quarantine").collect()] == [3]
