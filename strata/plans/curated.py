@@ -7,6 +7,8 @@ new contents, plus the rejected rows with ``_dq_error``. Writing is left to ``st
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,10 +201,23 @@ def curated_orders(valid: DataFrame) -> DataFrame:
 
 def refine_orders(target: DataFrame, valid: DataFrame, buckets: int | None = None) -> DataFrame:
     """New curated order contents: valid rows upserted by row_id with stable surrogate keys."""
-    rows = curated_orders(valid)
+    return upsert_curated(target, curated_orders(valid), buckets)
+
+
+def upsert_curated(target: DataFrame, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``target`` with ``rows`` of ``curated_orders`` upserted by row_id."""
     return upsert(target.select(*[f.name for f in ORDERS_SCHEMA.fields]), rows, ["row_id"], key_column="order_key", buckets=buckets)
 
 
+def without_known_keyless(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """``rows`` less those without row_id that ``current`` already holds in full: such rows never
+    match on upsert, so a repeated one would be inserted again."""
+    keyless = rows.filter(F.col("row_id").isNull())
+    present = current.filter(F.col("row_id").isNull()).select(*rows.columns)
+    same = reduce(and_, [keyless[c].eqNullSafe(present[c]) for c in rows.columns])
+    return rows.filter(F.col("row_id").isNotNull()).unionByName(keyless.join(present, same, "left_anti"))
+
+
 # --- sales -------------------------------------------------------------------------------------
 
 

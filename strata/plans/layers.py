@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.operators.quality import ERROR
 from strata.operators.rules import Rule
@@ -34,6 +35,10 @@ from strata.sinks.tables import TableStore
 # Refresh date used when a job is run without one: later than any version in the source tables.
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
+# Periods of load dates whose order deliveries were withdrawn: refreshes pass over them.
+WITHDRAWN = "withdrawn_order_deliveries"
+WITHDRAWN_SCHEMA = StructType([StructField("first_load_date", DateType()), StructField("last_load_date", DateType())])
+
 
 class Refresh:
     def __init__(
@@ -69,9 +74,11 @@ class Refresh:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def source(self, name: str) -> DataFrame:
-        if name in self.sources:
-            return self.sources[name]
-        return source_table(self.spark, self.source_dir, name)
+        df = self.sources[name] if name in self.sources else source_table(self.spark, self.source_dir, name)
+        if name in ("bronze_orders", "silver_orders") and self.store.exists(WITHDRAWN):
+            for first, last in self.store.read(WITHDRAWN).distinct().collect():
+                df = df.filter(~F.coalesce(F.col("load_date").between(F.lit(first), F.lit(last)), F.lit(False)))
+        return df
 
     def done(self, target: str) -> bool:
         """Whether this run id already wrote ``target`` (read once from the audit log)."""
@@ -203,19 +210,26 @@ class Refresh:
         offered = self.valid_rows.get("orders")
         if offered is None:
             offered = valid.count()
-        with self.audit.step(self.run_id, "bronze_orders", "orders") as rec:
-            if not self.store.exists("orders"):
+        return self.upsert_orders(valid, offered)
+
+    def upsert_orders(self, valid: DataFrame, records: int, source: str = "bronze_orders", repeat_keyless: bool = True) -> DataFrame:
+        """Upsert cleansed order rows into the curated orders by row_id. A row without row_id is
+        always inserted; with ``repeat_keyless`` off, only if no identical row is there."""
+        with self.audit.step(self.run_id, source, "orders") as rec:
+            first = not self.store.exists("orders")
+            before = self.source("silver_orders") if first else self.table("orders")
+            rows = C.curated_orders(valid)
+            if not repeat_keyless:
+                rows = C.without_known_keyless(rows, before)
+            if first:
                 # first refresh into this store: the previous curated orders and the upsert are
                 # written together, in one pass
                 self.store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
-                self.store.replace_partitions("orders", C.refine_orders(self.source("silver_orders"), valid))
+                self.store.replace_partitions("orders", C.upsert_curated(before, rows))
             else:
-                before = self.table("orders")
-                rows = C.curated_orders(valid)
                 years = C.affected_partitions(before, rows, ["row_id"], "order_year")
-                merged = C.refine_orders(before, valid).filter(C.in_partitions("order_year", years))
-                self.store.replace_partitions("orders", merged, years)
-            rec["rows"] = offered
+                self.store.replace_partitions("orders", C.upsert_curated(before, rows).filter(C.in_partitions("order_year", years)), years)
+            rec["rows"] = records
         self._mark("orders")
         return self.table("orders")
 

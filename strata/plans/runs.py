@@ -200,6 +200,8 @@ def partition_fingerprints(df: DataFrame, partition_column: str) -> DataFrame:
     on the map side: a partition of any size costs one row per task.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
+    # hashes pass over NULLs: say where they are, so a value that moves to another column counts
+    cols += [c.isNull() for c in cols]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")
     return df.groupBy(partition_column).agg(F.count(F.lit(1)).alias("__n"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2"))

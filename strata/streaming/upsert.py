@@ -81,14 +81,7 @@ class UpsertBatchSink:
             curated = C.curated_orders(fresh)
             # a row without row_id never matches; insert it only if an identical row is not
             # already there, so replaying a crashed attempt adds nothing
-            keyless = curated.filter(F.col("row_id").isNull())
-            present = current.filter(F.col("row_id").isNull()).select(*keyless.columns)
-            same = None
-            for c in keyless.columns:
-                cond = keyless[c].eqNullSafe(present[c])
-                same = cond if same is None else same & cond
-            new_keyless = keyless.join(present, same, "left_anti")
-            rows = curated.filter(F.col("row_id").isNotNull()).unionByName(new_keyless).persist()
+            rows = C.without_known_keyless(curated, current).persist()
             years = C.affected_partitions(current, rows, ["row_id"], "order_year")
             merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(C.in_partitions("order_year", years))
             written = self.store.replace_partitions(self.target, merged, years).get["rows"] if years else 0
