@@ -172,3 +172,13 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, data.collect()))
     header = [open(os.path.join(folder, f)).readline().strip() for f in os.listdir(folder) if f.endswith(".csv")]
     assert set(header) == {"y,name,v"}
+
+
+def test_file_accounts_count_rows_and_notes(spark):
+    # file names and notes are made up for the test
+    listing = spark.createDataFrame([("/a", "Orders", 5), ("/b", "orders", 0), ("/c", "products", 3)], "file_path string, dataset string, size_bytes int")
+    orders = spark.createDataFrame([("/a", "x"), ("/a", None), ("/c", "x")], "source_file_name string, note string")
+    products = spark.createDataFrame([("/c",)], "source_file_name string")
+    found = ingest.file_accounts(listing, {"orders": orders, "products": products}, "note")
+    rows = sorted(tuple(r) for r in found.collect())
+    assert rows == [("/a", "Orders", 5, 2, 1, "loaded"), ("/b", "orders", 0, 0, 0, "empty"), ("/c", "products", 3, 1, 0, "loaded")]
