@@ -1,8 +1,10 @@
 """Passages that repeat across documents, found by sliding spans of sentences.
 
-Every run of consecutive sentences that reaches ``MIN_SENTENCES`` and ``MIN_WORDS`` is hashed, at
-every sentence of every document, and hashes are joined over the whole corpus. The first occurrence
-of a span (smallest doc_id, then place) stays; sentences covered by any later one are removed.
+A passage is a run of consecutive sentences that reaches ``MIN_SENTENCES`` and ``MIN_WORDS``. At every
+sentence of every document, the shortest such run that starts there and the shortest that ends there
+are hashed: together they cover every longer run to its last word. Hashes are joined over the whole
+corpus. The first occurrence of a span (smallest doc_id, then place) stays; sentences covered by any
+later one are removed.
 
 A sentence ends at a full stop, question or exclamation mark, or at a line end. Text without such
 marks is cut at words chosen by their own hash, so the same wording is cut in the same places
@@ -43,15 +45,24 @@ def sentences(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, found.first)
 
 
-def spans(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text, first sentence (within its text) and length of every span that is long enough."""
+def spans(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text, first sentence (within its text) and length of the shortest span from each start.
+
+    Then the hashes of longer spans that are the shortest to their ends, and where those of each
+    start begin. Each is one sentence longer than the one before it.
+    """
     starts, first = sentences(found)
     count = len(starts) - 1
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.arange(count)
     end = np.maximum(np.searchsorted(starts, starts[:-1] + MIN_WORDS), at + MIN_SENTENCES)
     fits = end <= first[text + 1]
+    # Up to where the next start has a span of its own, this start is the nearest to an end.
+    nearest = np.minimum(np.append(end[1:], count + 1), first[text + 1] + 1)[fits]
     at, end, text = at[fits], end[fits], text[fits]
+    more = np.maximum(nearest - end - 1, 0)
+    begin = np.concatenate([[0], np.cumsum(more)])
+    longer_end = np.repeat(end + 1 - begin[:-1], more) + np.arange(begin[-1])
     # A span's hash is a difference of running sums of words, each weighted by its place.
     n = len(found.hashes)
     odd = np.uint64(0x9E3779B97F4A7C15)
@@ -62,17 +73,21 @@ def spans(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     down = np.full(n + 1, np.uint64(pow(int(odd), -1, 1 << 64)), np.uint64)
     down[0] = 1
     down = np.multiply.accumulate(down)
-    hashes = mix((total[starts[end]] - total[starts[at]]) * down[starts[at]])
-    return hashes.view(np.int64), text, at - first[text], end - at
+
+    def hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix((total[starts[b]] - total[starts[a]]) * down[starts[a]]).view(np.int64)
+
+    return hashed(at, end), text, at - first[text], end - at, hashed(np.repeat(at, more), longer_end), begin
 
 
 def _emit_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     out = []
     for found in words(batch.column("text"), WHITE_SPACE):
-        hashes, text, at, length = spans(found)
+        hashes, text, at, length, longer, begin = spans(found)
         rows = pa.array(text + found.texts.start)
-        out.append([pa.array(hashes), batch.column("doc_id").take(rows), batch.column("key").take(rows), pa.array(at.astype(np.int32)), pa.array(length.astype(np.int32))])
-    return pa.record_batch([pa.concat_arrays(c) for c in zip(*out, strict=True)], ["span", "doc_id", "key", "at", "length"])
+        places = [batch.column("doc_id").take(rows), batch.column("key").take(rows), pa.array(at.astype(np.int32)), pa.array(length.astype(np.int32))]
+        out.append([pa.array(hashes), *places, pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(longer))])
+    return pa.record_batch([pa.concat_arrays(c) for c in zip(*out, strict=True)], ["span", "doc_id", "key", "at", "length", "longer"])
 
 
 def _strip(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -107,6 +122,13 @@ def _strip(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*columns, pa.array(texts, pa.string()), *counts], [*names, "text", "n_sentences", "removed_sentences", "removed_words"])
 
 
+def _repeated(found: DataFrame) -> DataFrame:
+    """Rows of ``found`` whose span stands in several places; ``later`` marks all but the first."""
+    place = F.struct("doc_id", "key", "at")
+    again = found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("span", "first")
+    return found.join(again, "span").withColumn("later", ~place.eqNullSafe(F.col("first"))).drop("span", "first")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): the text without repeated passages, and counts.
 
@@ -117,10 +139,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    found = stored(map_batches(keyed, _emit_spans, "span long, doc_id long, key long, at int, length int"), "spans")
-    place = F.struct("doc_id", "key", "at")
-    again = found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("span", "first")
-    later = found.join(again, "span").where(~place.eqNullSafe(F.col("first")))
+    found = stored(map_batches(keyed, _emit_spans, "span long, doc_id long, key long, at int, length int, longer array<long>"), "spans")
+    shortest = stored(_repeated(found), "repeated")
+    # A longer span can only repeat where the shortest from the same start does.
+    longer = shortest.select("doc_id", "key", "at", "length", F.posexplode("longer").alias("more", "span"))
+    longer = _repeated(longer.select("span", "doc_id", "key", "at", (F.col("length") + F.col("more") + 1).alias("length")))
+    later = shortest.drop("longer").union(longer).where("later")
     covered = later.groupBy("doc_id", "key").agg(F.collect_set(F.struct("at", "length")).alias("covered"))
     c = stored(covered, "covered").alias("c")
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.key") == F.col("c.key"))

@@ -68,6 +68,28 @@ def test_repeated_passages_stay_once(docs, rows):
     assert found[0].text == rows[0][0][1] and found[0].removed_sentences == 0
 
 
+def test_repeated_passages_go_to_their_last_word(spark):
+    """Uneven sentences: every run of two sentences and 25 words that stood before is removed whole."""
+    rng = random.Random(8)
+    passages = [[sentence(rng, n) for n in sizes] for sizes in ((15, 20, 10, 8), (3, 24, 1, 2, 20, 4, 4), (12, 12), (24, 1, 1, 1))]
+    texts = [[sentence(rng, 6), *p[cut:], sentence(rng, 11)] for p in passages for cut in (0, 0, 1)]
+    texts += [passages[0] + passages[1], passages[1][:5], passages[0][1:]]
+    seen, want = set(), []
+    for text in texts:
+        gone = set()
+        for i in range(len(text)):
+            for j in range(i + 2, len(text) + 1):
+                run = " ".join(text[i:j])
+                if len(run.split()) >= 25:
+                    gone |= set(range(i, j)) if run in seen else set()
+                    seen.add(run)
+        want.append(" ".join(s for i, s in enumerate(text) if i not in gone))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.strip() for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+    assert want[1] == f"{texts[1][0]} {texts[1][-1]}"
+
+
 def test_licence_templates(spark):
     texts = [
         "Published. Licensed under the Apache License, Version 2.0. CC-BY applies",
