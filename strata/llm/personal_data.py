@@ -6,9 +6,12 @@ sign, cards with other separators, addresses written with "at" and "dot". Booste
 their shape and the words around them, and a threshold per kind, calibrated on held-out candidates,
 selects which count.
 
-The trees learn from the corpus itself: candidates that hold an exact span are positive, with the
-mark that the exact format tests (such as the plus sign) hidden from the features; other candidates
-are negative. They are fitted in one task on a bounded sample (``SAMPLE_TEXTS`` texts by hash).
+The trees learn from the corpus itself. Exact spans are positive, with the mark that the exact format
+tests (such as the plus sign) hidden from the features, and so are exact spans rewritten into looser
+forms. Negative are candidates that cannot be what they look like (a failed checksum, a piece of a
+longer identifier), and dates, amounts and prose put where an exact span stood. Other candidates may
+be either, so they neither train the trees nor count for the thresholds. The trees are fitted in one
+task on a bounded sample (``SAMPLE_TEXTS`` texts by hash).
 """
 
 from __future__ import annotations
@@ -49,6 +52,8 @@ _CUES = {
     "email": re.compile(r"mail|contact|write|reach", re.I),
 }
 _NEAR = 32
+_ENDINGS = frozenset("com org net edu gov mil int info biz name dev app".split())
+_JOINED_BEFORE, _JOINED_AFTER = re.compile(r"[A-Za-z0-9]*$"), re.compile(r"[A-Za-z0-9]*")
 
 
 def luhn(digits: str) -> bool:
@@ -114,6 +119,9 @@ def _features(text: str, start: int, kind: int, end: int) -> list[int]:
     """Shape and context; the marks that exact formats test are left out."""
     span, before, after = text[start:end], text[max(0, start - _NEAR) : start], text[end : end + _NEAR]
     before = re.sub(r"\+([0-9]{1,3}[ .-])?$", "", before)
+    ending = re.findall(r"[\w-]*", span.lower())[-2] if kind == 0 else ""
+    # Names and domains are of any shape; only how an address ends tells it from prose.
+    span = span if kind else ""
     groups = [len(x) for x in re.findall(r"[0-9]+", span)]
     digits = _digits(span)
     return [
@@ -131,6 +139,7 @@ def _features(text: str, start: int, kind: int, end: int) -> list[int]:
         int(luhn(digits)) if kind == 2 and digits else 2,
         int(before[-1:].isalnum()),
         int(after[:1].isalnum()),
+        2 * (ending in _ENDINGS) + (len(ending) == 2),
         *(int(bool(cue.search(before))) for cue in _CUES.values()),
     ]
 
@@ -139,6 +148,51 @@ def _overlaps(start: int, end: int, spans: list[tuple[int, int, int]], kind: int
     return any(a < end and start < b and kind in (None, k) for a, k, b in spans)
 
 
+def _ruled_out(text: str, start: int, kind: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether a candidate without an exact span of its kind is certainly something else."""
+    if kind == 0:
+        return False
+    if kind == 1 or (kind == 2 and not luhn(_digits(text[start:end]))) or _overlaps(start, end, spans):
+        return True
+    joined = _JOINED_BEFORE.search(text[max(0, start - _NEAR) : start])[0] + " " + _JOINED_AFTER.match(text[end : end + _NEAR])[0]
+    return len(re.findall(r"[0-9]+", joined)) > 1
+
+
+def _looser(span: str, kind: int) -> list[str]:
+    """The same address or number as people write it outside the exact format."""
+    if kind == 0:
+        name, domain = span.split("@", 1)
+        return [f"{name}{at}{domain.replace('.', dot)}" for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" AT ", " DOT "))]
+    if kind == 2:
+        digits = _digits(span)
+        return [sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in "./"]
+    return [sign.join(re.findall(r"[0-9]+", span)) for sign in "-. "] if kind == 3 else []
+
+
+def _look_alikes(span: str, kind: int, before: str, after: str) -> list[str]:
+    """Prose, dates and amounts that the generators propose as well."""
+    if kind == 0:
+        near = re.findall(r"[^\W\d_]+", f"{before} {after}")
+        return [f"{a} at {b} dot {c}" for a, b, c in zip(near, near[1:], near[2:], strict=False) if c.lower() not in _ENDINGS][:4]
+    if kind == 1:
+        return []
+    d = _digits(span)[-9:]
+    year, month, day = f"20{d[:2]}", f"{int(d[2:4]) % 12 + 1:02}", f"{int(d[4:6]) % 28 + 1:02}"
+    dates = [f"{year}-{month}-{day}", f"{day}/{month}/{year}", f"{day}.{month}.{year}", f"{year}{month}{day}", f"{year}-20{d[6:8]}", f"{year}-{month}-{day} {d[6]}"]
+    return [*dates, f"1{d[:6]}", f"1 {d[:3]} {d[3:6]}", f"1{d}", f"16{d}{d[:2]}"]
+
+
+def _made(text: str, start: int, kind: int, end: int) -> Iterator[tuple[bool, list[int]]]:
+    """Examples from rewriting one exact span where it stands."""
+    before, after = text[max(0, start - 2 * _NEAR) : start], text[end : end + 2 * _NEAR]
+    looser = [(True, x) for x in _looser(text[start:end], kind)]
+    for true, put in looser + [(False, x) for x in _look_alikes(text[start:end], kind, before, after)]:
+        changed = before + put + after
+        for a, k, b in _candidates(changed):
+            if a >= len(before) and b <= len(before) + len(put):
+                yield true and k == kind, _features(changed, a, k, b)
+
+
 def _with_marks(column: pa.Array) -> list[str | None]:
     """Texts that hold a digit or an @, others as None: nothing else can hold a span."""
     data, offsets = text_bytes(column)
@@ -154,7 +208,11 @@ def _examples(batch: pa.RecordBatch) -> pa.RecordBatch | None:
     for pick, text in zip(batch.column("pick").to_pylist(), _with_marks(batch.column("text")), strict=True):
         if text:
             spans = exact_spans(text)
-            rows += [(pick, _overlaps(a, b, spans, k), _features(text, a, k, b)) for a, k, b in _candidates(text)]
+            for a, k, b in _candidates(text):
+                true = _overlaps(a, b, spans, k)
+                if true or _ruled_out(text, a, k, b, spans):
+                    rows.append((pick, true, _features(text, a, k, b)))
+            rows += [(pick, *example) for span in spans for example in _made(text, *span)]
     if not rows:
         return None
     pick, true, features = zip(*rows, strict=True)
@@ -185,14 +243,14 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[BoostedTre
     found = map_batches(chosen, _examples, "pick long, true boolean, features array<int>").distinct().groupBy("true", "features").agg(F.min("pick").alias("pick"), F.count("*").alias("n"))
     rows = sorted((r["pick"], r["true"], r["features"], r["n"]) for r in found.collect())
     repeat = np.array([n for *_, n in rows], int)
-    features = np.array([x for _, _, x, _ in rows], np.int32).reshape(-1, 18)
+    features = np.array([x for _, _, x, _ in rows], np.int32).reshape(len(rows), -1 if rows else 0)
     return fit(np.repeat(features, repeat, axis=0), np.repeat(np.array([t for _, t, _, _ in rows], float), repeat))
 
 
 def all_spans(text: str, model: tuple[BoostedTrees, list[float]]) -> list[tuple[int, int, int, bool]]:
     """(start, kind's number, end, exact) of all spans that count, in order."""
     spans = exact_spans(text)
-    further = [c for c in _candidates(text) if not _overlaps(c[0], c[2], spans)]
+    further = [c for c in _candidates(text) if not _overlaps(c[0], c[2], spans) and not _ruled_out(text, *c, spans)]
     found = [(*s, True) for s in spans]
     if further:
         trees, limits = model

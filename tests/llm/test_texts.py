@@ -124,6 +124,24 @@ def test_personal_data_and_redaction(spark):
     assert clean[2].text is None
 
 
+def test_personal_data_outside_exact_formats(spark):
+    """Loosely written addresses and numbers are found, however many there are; look-alikes are not."""
+    # All addresses and numbers are made up for the test.
+    rng = random.Random(3)
+    texts = []
+    for i in range(150):
+        name, phone = f"{sentence(rng, 1)[:-1].lower()}.{i}", f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+        texts.append(f"{sentence(rng)} {name}@mail{i % 9}.example.com {sentence(rng)} +1 {phone} {sentence(rng)}")
+        texts.append(f"{sentence(rng)} {name} at mail{i % 9} dot example dot com {sentence(rng)} 1 {phone} {sentence(rng)}")
+    texts += ["They looked at the dot pattern of 2024-03-17 and sold 1234567 of them.", "Open 1990-1995, order 4111 1111 1111 1112, host 10.0.0.256."]
+    texts += ["Write to joe [at] example [dot] org or call 555-010-9999."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.personal_data(docs).collect()}
+    assert all(found[i] == ["email", "phone"] for i in range(300))
+    assert found[300] == found[301] == []
+    assert found[302] == ["email", "phone"]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     texts = [(i, sentence(rng, 40) if i % 3 else " ".join([sentence(rng, 1)] * 30), i % 3 > 0) for i in range(240)]
