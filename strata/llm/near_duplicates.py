@@ -10,7 +10,8 @@ A document is the set of its word shingles. Documents whose sets overlap by at l
 2. Within a region, texts are compared by signature with the region's leaders: a text that almost
    equals a leader follows it, any other becomes a leader itself. That gives few links in place of
    all pairs, and joins everything that may be linked, as overlap distance is a metric. A region
-   that stays crowded at full depth is cut in parts, whose leaders meet in further passes.
+   that stays crowded at full depth is cut in parts, whose leaders meet in further passes. Once
+   leaders no longer get fewer, every part is held against every other.
 3. The joined groups are a coarse cover of the components. Whole texts of each group meet in one
    task, or a large group's in blocks, block against block, and exact overlaps decide the links.
 
@@ -144,19 +145,30 @@ def _candidates(texts: DataFrame, threshold: float, region_rows: int) -> DataFra
     """Links (a, b) between distinct texts that may overlap enough, joined but not all pairs."""
     places = map_batches(texts.select("node", "signature"), _orders, "tree int, p1 long, p2 long, node long")
     rows, links, before = _regions(stored(places, "orders"), region_rows), [], None
+
+    def compared(rows: DataFrame) -> DataFrame:
+        signed = rows.join(texts.select("node", "signature"), "node").repartition("region", "part").sortWithinPartitions("region", "part", "node")
+        return stored(signed.mapInArrow(_propose(MAYBE * threshold), "region long, a long, b long"), "candidates")
+
     while True:
         parts = F.ceil(F.col("texts") / region_rows).cast("long")
-        rows = rows.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", F.lit(len(links))), "parts"))
-        signed = rows.join(texts.select("node", "signature"), "node").repartition("region", "part").sortWithinPartitions("region", "part", "node")
-        found = stored(signed.mapInArrow(_propose(MAYBE * threshold), "region long, a long, b long"), "candidates")
+        found = compared(rows.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", F.lit(len(links))), "parts")))
         links.append(found.where("b is not null").select("a", "b"))
         leaders = found.where("b is null").select("region", F.col("a").alias("node"))
         sizes = stored(leaders.groupBy("region").agg(F.count("*").alias("texts")), "leaders")
         now = sizes.agg(F.sum("texts")).first()[0]
-        if not now or now == before:
+        if not now:
             break
         # Leaders of a crowded region's parts meet in fewer parts, dealt anew each time.
-        rows, before = leaders.join(sizes, "region"), now
+        rows = leaders.join(sizes, "region")
+        if now == before:
+            # Two parts meet in one task, so each has half of its texts.
+            rows = rows.withColumn("parts", F.ceil(2 * F.col("texts") / region_rows).cast("long"))
+            own = F.pmod(F.xxhash64("node"), "parts")
+            against = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda b: F.least(own, b) * F.col("parts") + F.greatest(own, b))
+            links.append(compared(rows.withColumn("part", F.explode(against))).where("b is not null").select("a", "b"))
+            break
+        before = now
     return reduce(DataFrame.union, links).distinct()
 
 

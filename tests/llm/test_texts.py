@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from strata.llm import licences, mixing, near_duplicates, personal_data, quality, repeated_passages, shards
@@ -58,6 +59,22 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert kept.count() == len({group[i] for i in range(len(data)) if sets[i]}) + blank
 
 
+def proposed(spark, signatures, region_rows):
+    """Numbers of the pairs (rows 2i and 2i + 1) that are candidates."""
+    texts = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "node long, signature binary")
+    links = near_duplicates._candidates(texts, 0.8, region_rows).collect()
+    return {r.a // 2 for r in links if r.a // 2 == r.b // 2}
+
+
+def test_all_parts_of_a_crowded_region_meet(spark):
+    """Texts that agree in one whole order and follow no leader; each pair meets in no other order."""
+    rng = np.random.default_rng(5)
+    signatures = np.repeat(rng.integers(0, 1 << 16, (30, near_duplicates.HASHES), np.uint16), 2, axis=0)
+    signatures[:, : near_duplicates.MAX_DEPTH] = 7
+    signatures[1::2, [8, *range(12, near_duplicates.HASHES, near_duplicates.STEP)]] += 1
+    assert proposed(spark, signatures, 4) == set(range(30))
+
+
 def test_repeated_passages_stay_once(docs, rows):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs.where("doc_id is not null")).collect()}
     holders = [r[0] for r in rows[0] if r[1] and rows[1] in r[1]]
