@@ -6,7 +6,8 @@ A document is the set of its word shingles. Documents whose sets overlap by at l
 1. Each distinct text gets a MinHash signature. Several orders of the signature, each starting at
    another position, are the trees of the forest: texts that share the first values of an order lie
    side by side in it and are each other's candidates. A region starts at ``MIN_DEPTH`` shared
-   values and goes deeper only where it holds more than ``REGION_ROWS`` texts.
+   values and goes deeper only where it holds more than ``REGION_ROWS`` texts. Texts of such regions
+   get further orders at each depth, so that deeper regions miss no more pairs than others.
 2. Within a region, texts are compared by signature with the region's leaders: a text that almost
    equals a leader follows it, any other becomes a leader itself. That gives few links in place of
    all pairs, and joins everything that may be linked, as overlap distance is a metric. A region
@@ -37,6 +38,8 @@ HASHES = 96
 TREES = 16
 STEP = HASHES // TREES
 MIN_DEPTH, MAX_DEPTH = 3, 8
+#: Orders by depth: two texts that overlap by 80% share no region with a probability of 0.001%.
+ORDERS = {3: TREES, 4: 33, 5: 50, 6: 76, 7: 119, 8: 188}
 #: Texts of a region that one task compares; crowded regions go deeper or are cut in parts.
 REGION_ROWS = 4096
 #: Shingles of the texts that meet in one task.
@@ -47,6 +50,12 @@ MAYBE, FOLLOWS = 0.76, 0.92
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (3, HASHES), np.uint64).astype(np.uint32)
 
+#: Positions of each order's values: windows of the signature first, then random choices.
+_PLACES = np.array(
+    [(tree * STEP + np.arange(MAX_DEPTH)) % HASHES for tree in range(TREES)]
+    + [np.random.default_rng(tree).permutation(HASHES)[:MAX_DEPTH] for tree in range(TREES, ORDERS[MAX_DEPTH])]
+)
+
 
 def _signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Low 16 bits of each text's smallest hashes, one row per text that has shingles."""
@@ -77,20 +86,23 @@ def _sign(shingle_words: int):
     return sign
 
 
-def _orders(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each text's place in every order: the order's first eight values, as two longs."""
-    signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
-    at = (np.arange(TREES)[:, None] * STEP + np.arange(MAX_DEPTH)) % HASHES
-    values = signatures[:, at].astype(np.uint64).reshape(-1, 2, 4)
-    packed = (values << np.array([48, 32, 16, 0], np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
-    tree = np.tile(np.arange(TREES, dtype=np.int32), batch.num_rows)
-    node = np.repeat(batch.column("node").to_numpy(), TREES)
-    return pa.record_batch([pa.array(tree), pa.array(packed[:, 0]), pa.array(packed[:, 1]), pa.array(node)], ["tree", "p1", "p2", "node"])
+def _orders(texts: DataFrame, first: int, end: int) -> DataFrame:
+    """Each text's place in orders ``first`` to ``end``: the order's first eight values, as two longs."""
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
+        values = signatures[:, _PLACES[first:end]].astype(np.uint64).reshape(-1, 2, 4)
+        packed = (values << np.array([48, 32, 16, 0], np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+        tree = np.tile(np.arange(first, end, dtype=np.int32), batch.num_rows)
+        node = np.repeat(batch.column("node").to_numpy(), end - first)
+        return pa.record_batch([pa.array(tree), pa.array(packed[:, 0]), pa.array(packed[:, 1]), pa.array(node)], ["tree", "p1", "p2", "node"])
+
+    return stored(map_batches(texts.select("node", "signature"), place, "tree int, p1 long, p2 long, node long"), "orders")
 
 
-def _regions(places: DataFrame, region_rows: int) -> DataFrame:
+def _regions(texts: DataFrame, region_rows: int) -> DataFrame:
     """(region, node, texts in the region) of every region that holds two texts or more."""
-    live, settled = places, []
+    live, settled = _orders(texts, 0, TREES), []
     for depth in range(MIN_DEPTH, MAX_DEPTH + 1):
         p1 = F.shiftright("p1", 16 * max(0, 4 - depth))
         p2 = F.shiftright("p2", 16 * (8 - depth)) if depth > 4 else F.lit(0)
@@ -101,7 +113,9 @@ def _regions(places: DataFrame, region_rows: int) -> DataFrame:
         crowded = sizes.where(F.col("texts") > region_rows)
         if depth == MAX_DEPTH or crowded.isEmpty():
             break
-        live = live.join(crowded, "region", "left_semi")
+        live = stored(live.join(crowded, "region", "left_semi").drop("region"), "crowded")
+        again = texts.join(live.select("node").distinct(), "node", "left_semi")
+        live = live.union(_orders(again, ORDERS[depth], ORDERS[depth + 1]))
     return reduce(DataFrame.union, settled)
 
 
@@ -143,8 +157,7 @@ def _propose(maybe: float):
 
 def _candidates(texts: DataFrame, threshold: float, region_rows: int) -> DataFrame:
     """Links (a, b) between distinct texts that may overlap enough, joined but not all pairs."""
-    places = map_batches(texts.select("node", "signature"), _orders, "tree int, p1 long, p2 long, node long")
-    rows, links, before = _regions(stored(places, "orders"), region_rows), [], None
+    rows, links, before = _regions(texts, region_rows), [], None
 
     def compared(rows: DataFrame) -> DataFrame:
         signed = rows.join(texts.select("node", "signature"), "node").repartition("region", "part").sortWithinPartitions("region", "part", "node")

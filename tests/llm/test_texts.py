@@ -75,6 +75,15 @@ def test_all_parts_of_a_crowded_region_meet(spark):
     assert proposed(spark, signatures, 4) == set(range(30))
 
 
+def test_crowded_regions_miss_no_pairs(spark):
+    """Pairs that agree in 80% of their values, with regions so small that all go to full depth."""
+    rng = np.random.default_rng(6)
+    signatures = np.repeat(rng.integers(0, 1 << 16, (300, near_duplicates.HASHES), np.uint16), 2, axis=0)
+    for other in signatures[1::2]:
+        other[rng.permutation(near_duplicates.HASHES)[:19]] += 1
+    assert proposed(spark, signatures, 1) == set(range(300))
+
+
 def test_repeated_passages_stay_once(docs, rows):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs.where("doc_id is not null")).collect()}
     holders = [r[0] for r in rows[0] if r[1] and rows[1] in r[1]]
