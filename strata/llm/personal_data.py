@@ -220,7 +220,12 @@ def _examples(batch: pa.RecordBatch) -> pa.RecordBatch | None:
 
 
 def fit(rows: np.ndarray, true: np.ndarray) -> tuple[BoostedTrees, list[float]]:
-    """Trees, and for each kind the smallest margin that keeps the selected spans true enough."""
+    """Trees, and for each kind the smallest margin that keeps the selected spans true enough.
+
+    Without examples no margin is enough: only exact spans count.
+    """
+    if not len(rows):
+        return fit_trees(rows, true), [float("inf")] * len(KINDS)
     held = np.arange(len(rows)) % 4 == 0
     trees = fit_trees(rows[~held], true[~held])
     margins, limits = trees.margins(rows[held]), []

@@ -211,6 +211,13 @@ def test_mix_reaches_targets(docs, rows):
     assert abs(sum({r.source: r.target for r in found}.values()) - 1.5 * total) < 1e-6 * total
 
 
+def test_personal_data_in_plain_prose(spark):
+    plain = spark.createDataFrame([(1, "Nothing private stands here.", "s", 0.5, 1), (2, "Nor here.", "s", 0.5, 2)], SCHEMA)
+    for docs in (plain, plain.limit(1)):
+        assert [r.spans for r in personal_data.personal_data(docs).collect()] == [[]] * docs.count()
+        assert sorted(map(str, personal_data.redact(docs).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, good boolean")
