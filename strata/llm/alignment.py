@@ -31,7 +31,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Pairs in the table that every task gets (16 bytes each); rarer pairs are joined.
 FREQUENT_PAIRS = 1 << 18
 #: Links that a task counts at once.
-LINKS_AT_ONCE = 4_000_000
+LINKS_AT_ONCE = 2_000_000
+#: Rows per Arrow batch: a text's tokens take many times its own memory.
+ROWS_PER_BATCH = 100
 _PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
@@ -154,7 +156,7 @@ def encode_both(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*side, np.zeros(0, np.int32)]))))
             yield pa.record_batch([batch.column("row"), batch.column("doc_id"), *columns], ["row", "doc_id", "a", "b"])
 
-    text_tasks(docs.sparkSession)
+    text_tasks(docs.sparkSession, ROWS_PER_BATCH)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     return stored(numbered.mapInArrow(run, "row long, doc_id long, a array<int>, b array<int>"), "tokens")
 
@@ -262,8 +264,7 @@ def align(docs: DataFrame, token_file: str, piece_file: str, describe: Callable[
             rare_first = np.searchsorted(place[rare], a_first)
             stream, a_place = links.stream(len(sizes[0]))
             begin = np.append(a_place, len(stream))[a_first].tolist()
-            words = list(map(written.__getitem__, stream.tolist()))
-            texts = ["".join(words[i:j])[:-1] for i, j in zip(begin[:-1], begin[1:], strict=True)]
+            texts = ["".join(map(written.__getitem__, stream[i:j].tolist()))[:-1] for i, j in zip(begin[:-1], begin[1:], strict=True)]
 
             def total(values: np.ndarray, first: np.ndarray = a_first) -> pa.Array:
                 return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[first]).astype(np.int64))
