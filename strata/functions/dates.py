@@ -14,14 +14,16 @@ DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 def parse_date(c: Column | str, pattern: str) -> Column:
     """Text to DATE with a pattern; text that does not match, and impossible dates, give NULL."""
-    return F.try_to_date(col_of(c).cast("string"), pattern)
+    text = col_of(c).cast("string")
+    if pattern == DAY_FIRST:
+        # The pattern alone also takes padded days and signed or longer years.
+        text = F.when(text.rlike(DAY_FIRST_SHAPE), text)
+    return F.try_to_date(text, pattern)
 
 
 def parse_day_first(c: Column | str) -> Column:
     """'3/7/2024' and '03/07/2024' are 3 July 2024; ISO text, '31/2/2024', blanks and NULL give NULL."""
-    text = col_of(c).cast("string")
-    # The pattern alone also takes padded days and signed or longer years.
-    return F.when(text.rlike(DAY_FIRST_SHAPE), parse_date(text, DAY_FIRST))
+    return parse_date(c, DAY_FIRST)
 
 
 def calendar_columns(date_col: Column | str, prefix: str = "order") -> dict[str, Column]:

@@ -57,7 +57,7 @@ ROUND_ORDER_MONEY_SQL = f"SELECT row_id, {_money('price')} AS price, {_money('pr
 TRANSFORM_CHAIN_ORDERS_SQL = """
 SELECT CAST(row_id AS VARCHAR) AS row_id, order_id AS order_ref, customer_id, customer_id AS customer_key,
        TRY_CAST(quantity AS INTEGER) AS quantity, quantity * price AS line_value,
-       CAST(round(CAST(printf('%.25f', profit) AS DECIMAL(38,25)), 2) AS DOUBLE) AS profit,
+       CAST(round(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) AS profit,
        'orders-feed' AS source_system, load_date
 FROM bronze_orders"""
 

@@ -72,14 +72,15 @@ def replay_orders(target: DataFrame, tagged: DataFrame) -> tuple[DataFrame, Data
     """(curated orders after upserting every load date in turn, rejects of every step), from all
     raw order rows as tagged by ``curated.tag_orders``. The rows are read several times: stage them.
 
-    Each date contributes its latest row per row_id if valid. Across dates the last valid
-    contribution wins; rows with NULL row_id never match, so each date's valid one is inserted.
+    Each date contributes its latest valid row per row_id, and a later date replaces an earlier
+    one's row unless that was ingested later: the row ingested last wins. Rows with NULL row_id never
+    match, so each date's valid one is inserted. Rejects are lines whose latest row of a date is invalid.
     """
-    picked = C.pick_latest(tagged, [STEP, "row_id"])
-    valid = picked.filter(F.col(ERROR).isNull()).drop(ERROR)
-    keyed = deduplicate(valid.filter(F.col("row_id").isNotNull()), ["row_id"], [{"column": STEP, "direction": "desc"}, {"column": "ingestion_timestamp", "direction": "desc"}])
-    final = keyed.unionByName(valid.filter(F.col("row_id").isNull()))
-    return C.refine_orders(target, final), picked.filter(F.col(ERROR).isNotNull())
+    valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
+    latest = {"column": "ingestion_timestamp", "direction": "desc"}
+    keyed = deduplicate(valid.filter(F.col("row_id").isNotNull()), ["row_id"], [latest, {"column": STEP, "direction": "desc"}])
+    final = keyed.unionByName(deduplicate(valid.filter(F.col("row_id").isNull()), [STEP], [latest]))
+    return C.refine_orders(target, final), C.pick_latest(tagged, [STEP, "row_id"]).filter(F.col(ERROR).isNotNull())
 
 
 # --- stepwise replay with resume ---------------------------------------------------------------

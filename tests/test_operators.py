@@ -158,10 +158,10 @@ def test_transform_steps(sample):
         apply_steps(sample, [{"type": "explode"}])
 
 
-def test_round_step_uses_exact_value(spark):
+def test_round_step_uses_shortest_text(spark):
     df = spark.createDataFrame([(2.675,), (1.005,), (-0.125,), (None,)], "x double")
     out = [r.x for r in apply_steps(df, [{"type": "round", "target_column": "x", "scale": 2}]).collect()]
-    assert out == [2.67, 1.0, -0.13, None]
+    assert out == [2.68, 1.01, -0.13, None]
 
 
 def test_strict_cast_step_fails(spark):

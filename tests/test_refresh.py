@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.quality import ERROR
 from strata.plans import curated as C
-from strata.plans.history import StepwiseReplay, customer_history, customer_step, product_history, product_step
+from strata.plans.history import StepwiseReplay, customer_history, customer_step, product_history, product_step, replay_orders
 from strata.plans.layers import Refresh
 from strata.plans.runs import run_gold_incremental_refresh, run_gold_profit
 from strata.plans.specs import run_refine_by_spec
@@ -32,6 +33,21 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.select(*sorted(df.columns)).fillna("").collect())
 
 
+def test_order_replay_keeps_valid_and_newest_rows(spark):
+    def row(row_id, quantity, load_day, hour, error=None):
+        at = dt.datetime(2026, 1, load_day, hour)
+        return ("o", row_id, dt.date(2026, 1, 1), "c", "p", quantity, None, 0.0, None, None, "x", dt.date(2026, 1, load_day), at, error)
+
+    schema = "order_id string, row_id long, order_date date, customer_id string, product_id string, quantity int, price decimal(18,2), discount double, profit decimal(18,2), ship_date date, ship_mode string, load_date date, ingestion_timestamp timestamp, " + f"{ERROR} string"
+    rows = [row(1, 10, 5, 8), row(1, 11, 5, 9, "bad"), row(2, 20, 5, 9)]
+    late = list(row(2, 21, 6, 1))
+    late[12] = dt.datetime(2026, 1, 4)  # a later load of an earlier delivery
+    tagged = spark.createDataFrame([*rows, tuple(late), row(None, 30, 5, 1), row(None, 31, 6, 1)], schema)
+    new, rejected = replay_orders(spark.createDataFrame([], C.ORDERS_SCHEMA), tagged)
+    assert sorted((r.row_id or 0, r.quantity) for r in new.collect()) == [(0, 30), (0, 31), (1, 10), (2, 20)]
+    assert [r.quantity for r in rejected.collect()] == [11]
+
+
 def test_stepwise_replay_matches_set_based(spark, sf0001):
     raw = source_table(spark, sf0001, "bronze_customers")
     days = sorted(r[0] for r in raw.select("load_date").distinct().collect())[:6]

@@ -182,3 +182,26 @@ def test_file_accounts_count_rows_and_notes(spark):
     found = ingest.file_accounts(listing, {"orders": orders, "products": products}, "note")
     rows = sorted(tuple(r) for r in found.collect())
     assert rows == [("/a", "Orders", 5, 2, 1, "loaded"), ("/b", "orders", 0, 0, 0, "empty"), ("/c", "products", 3, 1, 0, "loaded")]
+
+
+def test_values_that_do_not_fit_are_kept(spark, store, tmp_path):
+    # Made up for the test: values with units, text for numbers, and a number for text.
+    rows = [
+        '{"Row ID": 1, "Order ID": 77, "Quantity": "three", "Price": 2.5, "Profit": 1e-7, "Gift": true}',
+        '{"Row ID": 2, "Order ID": "b", "Quantity": 4, "Price": "n/a", "Discount": {"rate": 1}}',
+        '{"Row ID": 3, "Order ID": "c", "Quantity": 3.5, "Price": null, "Profit": 12345678.9012}',
+        '{"Row ID": 4, "Order ID": "d", "Quantity": 5, "Price": 0.1}',
+    ]
+    (tmp_path / "orders.json").write_text(f"[{','.join(rows)}]")
+    ingest.ensure_raw_table(store, "bronze_orders", ingest.BRONZE_ORDERS_DDL)
+    for rescued in (None, "_rescued_data"):
+        ingest.load_files(spark, ingest.order_spec(str(tmp_path), rescued=rescued), store, AuditLog(store), str(rescued), dt.date(2026, 1, 1))
+    loaded = store.read("bronze_orders")
+    got = [tuple(r) for r in loaded.where("run_id <> 'None'").orderBy("row_id").select("order_id", "quantity", "price", "discount", "profit", "gift", "_rescued_data").collect()]
+    assert got == [
+        ("77", None, 2.5, None, 1e-7, True, '{"quantity":"three"}'),
+        ("b", 4, None, None, None, None, '{"price":"n/a","discount":"{\\"rate\\": 1}"}'),
+        ("c", None, None, None, 12345678.9012, None, '{"quantity":"3.5"}'),
+        ("d", 5, 0.1, None, None, None, None),
+    ]
+    assert loaded.where("run_id = 'None' and _rescued_data is not null").count() == 0
