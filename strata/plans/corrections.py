@@ -82,7 +82,8 @@ def release_quarantined_orders(refresh: Refresh, table: str = "order_quarantine"
     checked = refresh.stage("release", checked.withColumn("outcome", outcome).drop("__newest"))
     released = checked.filter("outcome = 'released'").drop(ERROR, "first_error", "outcome")
     refresh.upsert_orders(released, released.count(), source=table, repeat_keyless=False)
-    refresh.write_table(table, checked.filter("outcome = 'kept'").drop("first_error", "outcome"), table)
+    kept = checked.filter("outcome = 'kept'").drop("first_error", "outcome")
+    refresh.write_table(table, kept, table, partition_by=refresh.store.partition_columns(table))
     return checked.select("row_id", "first_error", F.col(ERROR).alias("error_now"), "outcome")
 
 

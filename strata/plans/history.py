@@ -1,32 +1,22 @@
-"""Rebuilding curated tables by replaying every raw delivery in load order.
+"""Type-2 histories derived from raw deliveries as one set-based job.
 
-A replay applies, for each distinct ``load_date`` in ascending order, that date's rows as one
-refresh step. Two ways are offered:
-
-- ``*_history`` / ``replay_orders``: the whole replay as one set-based job. A type-2 merge per
-  step only ever compares a key's new row with its current version, so the final history is the
-  sequence of a key's valid daily rows with consecutive duplicates removed: a window over each
-  key's deliveries (at most one row per key and load date, so the window stays small however
-  much a key is delivered) yields every version, its start and its end.
-- ``StepwiseReplay``: the literal loop, one committed write per load date and a progress table,
-  so that a stopped replay resumes at the first unapplied date. It costs a job per date and is
-  meant for catching up a few dates, not for rebuilding years.
+A type-2 merge per load date only ever compares a key's new row with its current version, so the
+final history is the sequence of a key's valid daily rows with consecutive duplicates removed: a window
+over each key's deliveries (at most one row per key and load date, so the window stays small however
+much a key is delivered) yields every version, its start and its end. ``strata.plans.replays`` applies
+deliveries in steps that are committed one by one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from strata.operators.dedup import deduplicate
-from strata.operators.merge import OPEN_END, scd2_merge
+from strata.operators.merge import OPEN_END
 from strata.operators.quality import ERROR
 from strata.plans import curated as C
-from strata.sinks.tables import TableStore
 
 STEP = "load_date"
 
@@ -66,66 +56,3 @@ def product_history(bronze_products: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = tagged.filter(F.col(ERROR).isNull()).filter(F.col("product_id").isNotNull())
     dim = versions_from_deliveries(valid, "product_id", C.PRODUCT_CHANGE_COLUMNS)
     return dim.select(*C.DIM_PRODUCT_SCHEMA.fieldNames()), tagged.filter(F.col(ERROR).isNotNull())
-
-
-def replay_orders(target: DataFrame, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(curated orders after upserting every load date in turn, rejects of every step), from all
-    raw order rows as tagged by ``curated.tag_orders``. The rows are read several times: stage them.
-
-    Each date contributes its latest valid row per row_id, and a later date replaces an earlier
-    one's row unless that was ingested later: the row ingested last wins. Rows with NULL row_id never
-    match, so each date's valid one is inserted. Rejects are lines whose latest row of a date is invalid.
-    """
-    valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
-    latest = {"column": "ingestion_timestamp", "direction": "desc"}
-    keyed = deduplicate(valid.filter(F.col("row_id").isNotNull()), ["row_id"], [latest, {"column": STEP, "direction": "desc"}])
-    final = keyed.unionByName(deduplicate(valid.filter(F.col("row_id").isNull()), [STEP], [latest]))
-    return C.refine_orders(target, final), C.pick_latest(tagged, [STEP, "row_id"]).filter(F.col(ERROR).isNotNull())
-
-
-# --- stepwise replay with resume ---------------------------------------------------------------
-
-PROGRESS_SCHEMA = StructType([StructField("replay", StringType()), StructField("load_date", DateType())])
-
-
-class StepwiseReplay:
-    """Apply one refresh step per load date, committing each step's result once and recording
-    it in a progress table; ``run`` resumes after the last recorded date."""
-
-    def __init__(self, store: TableStore, name: str, table: str, schema: StructType):
-        self.store, self.name, self.table, self.schema = store, name, table, schema
-        store.create("replay_progress", PROGRESS_SCHEMA)
-        if not store.exists(table):
-            store.create(table, schema)
-
-    def applied(self) -> dt.date | None:
-        done = self.store.read("replay_progress").filter(F.col("replay") == self.name).agg(F.max("load_date")).collect()[0][0]
-        return done
-
-    def run(self, deliveries: DataFrame, step: Callable[[DataFrame, DataFrame, dt.date], DataFrame], stop_after: int | None = None) -> DataFrame:
-        """``step(current, day_rows, load_date)`` returns the table's new contents."""
-        last = self.applied()
-        dates = deliveries.select(STEP).distinct()
-        if last is not None:
-            dates = dates.filter(F.col(STEP) > F.lit(last))
-        todo = sorted(r[0] for r in dates.collect())  # one row per load date
-        for i, day in enumerate(todo):
-            if stop_after is not None and i >= stop_after:
-                break
-            current = self.store.read(self.table)
-            new = step(current, deliveries.filter(F.col(STEP) == F.lit(day)), day)
-            self.store.replace(self.table, new)
-            spark: SparkSession = self.store.spark
-            self.store.append("replay_progress", spark.createDataFrame([(self.name, day)], PROGRESS_SCHEMA))
-        return self.store.read(self.table)
-
-
-def customer_step(current: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
-    valid = C.customer_candidates(day_rows).filter(F.col(ERROR).isNull())
-    return scd2_merge(current, valid.select("customer_id", *C.CUSTOMER_CHANGE_COLUMNS), ["customer_id"], C.CUSTOMER_CHANGE_COLUMNS, day)
-
-
-def product_step(current: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
-    valid = C.product_candidates(day_rows).filter(F.col(ERROR).isNull())
-    merged = scd2_merge(current, valid.select("product_id", *C.PRODUCT_CHANGE_COLUMNS), ["product_id"], C.PRODUCT_CHANGE_COLUMNS, day)
-    return merged.select(*C.DIM_PRODUCT_SCHEMA.fieldNames())

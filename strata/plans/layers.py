@@ -99,15 +99,13 @@ class Refresh:
             self.valid_rows[name] = int(obs.get["valid"])
         return self.store.read(table)
 
-    def append_rows(self, table: str, df: DataFrame, source: str, partition_by=()) -> int:
-        """Append and audit, unless this run id already did; the table is created on first use."""
+    def append_rows(self, table: str, df: DataFrame, source: str) -> int:
+        """Append and audit, unless this run id already did; the table is created on first use. Rows of
+        an attempt that stopped before its audit row are replaced."""
         if self.done(table):
             return 0
         with self.audit.step(self.run_id, source, table) as rec:
-            if not self.store.exists(table):
-                self.store.create(table, df.schema, partition_by)
-            obs = self.store.append(table, df, evolve=True)
-            rec["rows"] = obs.get["rows"]
+            rec["rows"] = self.store.put_run(table, df, self.run_id).get["rows"]
         self._mark(table)
         return rec["rows"]
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import calendar_columns, parse_day_first
 from strata.operators.quality import ERROR
 from strata.plans import curated as C
+from strata.plans import replays
 from strata.plans.layers import DEFAULT_AS_OF, Refresh
 from strata.session import source_table
 
@@ -159,37 +160,18 @@ def run_profit_by_segment_as_of_order(spark: SparkSession, source_dir: str, as_o
 
 def run_customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension rebuilt by replaying every raw customer delivery in load order."""
-    from strata.plans.history import customer_history
-
-    refresh = Refresh(spark, source_dir)
-    dim, rejected = customer_history(refresh.source("bronze_customers"))
-    refresh.append_rows("customer_quarantine", rejected, "bronze_customers")
-    return refresh.write_table("dim_customer_history", dim, "bronze_customers")
+    return replays.replay_customers(Refresh(spark, source_dir))
 
 
 def run_product_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension rebuilt by replaying every raw product delivery in load order."""
-    from strata.plans.history import product_history
-
-    refresh = Refresh(spark, source_dir)
-    dim, rejected = product_history(refresh.source("bronze_products"))
-    refresh.append_rows("product_quarantine", rejected, "bronze_products")
-    return refresh.write_table("dim_product_history", dim, "bronze_products")
+    return replays.replay_products(Refresh(spark, source_dir))
 
 
 def run_orders_upsert_replay(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Curated orders backfilled by replaying every raw order load, in date order, through
     validation and upsert."""
-    from strata.plans.history import replay_orders
-
-    refresh = Refresh(spark, source_dir, as_of=as_of)
-    products, customers = refresh.products(), refresh.customers()
-    with refresh.audit.failures(refresh.run_id, "bronze_orders", "orders"):
-        tagged = refresh.stage("orders", C.tag_orders(refresh.source("bronze_orders"), products, customers))
-    new, rejected = replay_orders(refresh.source("silver_orders"), tagged)
-    refresh.append_rows("order_quarantine", rejected, "bronze_orders")
-    refresh.write_table("orders", new, "bronze_orders", partition_by=["order_year"])
-    return refresh.table("orders")
+    return replays.replay_orders(Refresh(spark, source_dir, as_of=as_of))
 
 
 def partition_fingerprints(df: DataFrame, partition_column: str) -> DataFrame:

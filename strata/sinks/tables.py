@@ -8,6 +8,7 @@ state:
   (``ALTER TABLE ADD COLUMNS``), then ``insertInto``.
 - ``replace``: write the new contents to a fresh version folder, then point the table at it with
   one ``ALTER TABLE SET LOCATION`` (unpartitioned tables).
+- ``put_run``: the rows of one run as a partition of their own, which a repeated attempt replaces.
 - ``replace_partitions``: write new contents of some partitions to a fresh version folder, then
   swap each partition's location with ``ALTER TABLE PARTITION SET LOCATION`` and drop partitions
   that became empty. Each partition switches atomically; a set of partitions does not.
@@ -26,6 +27,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Partition column of tables that hold the rows of each run apart.
+RUN = "written_by_run"
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -157,6 +161,18 @@ class TableStore:
         self.refresh(table)
         return obs
 
+    def put_run(self, table: str, df: DataFrame, run: str) -> Observation:
+        """Make ``df`` the rows that ``run`` added to ``table``, created on first use and partitioned by
+        run: a repeated attempt replaces the rows of the one before. Tables without such partitions are
+        appended to."""
+        rows = df.drop(RUN).withColumn(RUN, F.lit(run))
+        if not self.exists(table):
+            self.create(table, rows.schema, [RUN])
+        if self.partition_columns(table) != [RUN]:
+            return self.append(table, df, evolve=True)
+        self.add_columns(table, rows)
+        return self.replace_partitions(table, rows, [run])
+
     def replace(self, table: str, df: DataFrame) -> Observation:
         """Replace an unpartitioned table's contents with one location switch."""
         if self.partition_columns(table):

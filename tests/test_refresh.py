@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import ERROR
 from strata.plans import curated as C
-from strata.plans.history import StepwiseReplay, customer_history, customer_step, product_history, product_step, replay_orders
+from strata.plans import replays
+from strata.plans.history import customer_history, product_history
 from strata.plans.layers import Refresh
 from strata.plans.runs import run_gold_incremental_refresh, run_gold_profit
 from strata.plans.specs import run_refine_by_spec
@@ -43,26 +44,43 @@ def test_order_replay_keeps_valid_and_newest_rows(spark):
     late = list(row(2, 21, 6, 1))
     late[12] = dt.datetime(2026, 1, 4)  # a later load of an earlier delivery
     tagged = spark.createDataFrame([*rows, tuple(late), row(None, 30, 5, 1), row(None, 31, 6, 1)], schema)
-    new, rejected = replay_orders(spark.createDataFrame([], C.ORDERS_SCHEMA), tagged)
-    assert sorted((r.row_id or 0, r.quantity) for r in new.collect()) == [(0, 30), (0, 31), (1, 10), (2, 20)]
-    assert [r.quantity for r in rejected.collect()] == [11]
+    assert sorted((r.row_id or 0, r.quantity) for r in replays.applicable_rows(tagged).collect()) == [(0, 30), (0, 31), (1, 10), (2, 20)]
 
 
-def test_stepwise_replay_matches_set_based(spark, sf0001):
-    raw = source_table(spark, sf0001, "bronze_customers")
-    days = sorted(r[0] for r in raw.select("load_date").distinct().collect())[:6]
-    some = raw.filter(F.col("load_date").isin(days))
+@pytest.mark.parametrize(("run", "whole", "quarantine"), [(replays.replay_customers, customer_history, "customer_quarantine"), (replays.replay_products, product_history, "product_quarantine")])
+def test_stopped_history_replays_resume(spark, odd, run, whole, quarantine):
     store = TableStore(spark, new_run_dir(spark, "replay-test"))
-    replay = StepwiseReplay(store, "customers", "dim", C.DIM_CUSTOMER_SCHEMA)
-    replay.run(some, customer_step, stop_after=3)  # a stop after three dates
-    assert replay.applied() == days[2]
-    stepwise = replay.run(some, customer_step)  # resumes at the fourth date
-    set_based, _ = customer_history(some)
-    assert _sorted(stepwise) == _sorted(set_based)
-    products = source_table(spark, sf0001, "bronze_products")
-    preplay = StepwiseReplay(store, "products", "pdim", C.DIM_PRODUCT_SCHEMA)
-    assert _sorted(preplay.run(products, product_step)) == _sorted(product_history(products)[0])
-
+    first = Refresh(spark, odd, store=store)
+    stopped = run(first, dates_per_step=9, stop_after=1)
+    # Stopped once more, after a commit and before its record: the step is applied again.
+    journal = store.read(replays.JOURNAL).collect()
+    run(first, dates_per_step=9, stop_after=1)
+    store.replace(replays.JOURNAL, spark.createDataFrame(journal, replays.JOURNAL_SCHEMA))
+    resumed = run(Refresh(spark, odd, store=store), dates_per_step=150)
+    history, rejected = whole(first.source("bronze_" + quarantine.replace("_quarantine", "s")))
+    assert _sorted(resumed) == _sorted(history) and stopped.count() > 0
+    assert store.read(quarantine).count() == rejected.count()
+
+
+def test_stopped_order_replay_resumes(spark, odd):
+    store = TableStore(spark, new_run_dir(spark, "replay-test"))
+    replays.replay_orders(Refresh(spark, odd, store=store), stop_after=1)
+    assert 0 < store.read(replays.JOURNAL).count() < 2
+    resumed = replays.replay_orders(Refresh(spark, odd, store=store))
+    at_once = replays.replay_orders(Refresh(spark, odd), dates_per_step=10_000)
+    keyed = [df.filter("row_id is not null").drop("order_key") for df in (resumed, at_once)]
+    assert sorted(map(str, keyed[0].collect())) == sorted(map(str, keyed[1].collect()))
+
+
+def test_repeated_attempts_add_no_rejects(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, why string")
+    for run in ("r1", "r1", "r2"):
+        store.put_run("rejects", rows, run)
+    store.put_run("rejects", rows.withColumn("more", F.lit(1)).limit(1), "r2")
+    assert sorted(r.written_by_run for r in store.read("rejects").collect()) == ["r1", "r1", "r2"]
+    assert store.put_run("rejects", rows.limit(0), "r2").get["rows"] == 0
+    assert store.read("rejects").count() == 2
 
 def test_history_laws(spark, sf0001):
     dim, _ = customer_history(source_table(spark, sf0001, "bronze_customers"))
