@@ -3,7 +3,8 @@
 Each source gets a target in words. A source whose target exceeds its size gives whole copies of
 every document first. What remains is a sample of fixed size in words: documents are ranked by
 random odds, ``u / (1 - u)``, divided by their inclusion odds, and taken from the front. Inclusion
-odds grow with a document's length, so long documents are likelier in the sample. Random numbers
+odds grow with a document's length, so long documents are likelier in the sample. Documents longer
+than what is still open of the target are passed over. Random numbers
 come from a hash of the document: the same table gives the same mix.
 """
 
@@ -21,6 +22,8 @@ from strata.session import source_table
 WEIGHTS = (3, 1, 2)
 #: Words of the mix as a share of all words, and most copies of a document.
 SHARE, MOST_COPIES = 1.5, 2
+#: Rows of a source that are tried at once for what is open of its target; further ones follow.
+FITTING_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -59,20 +62,47 @@ def copies(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = S
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     u = (F.pmod("random", F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
     rank = F.when(F.col("size") > 0, u / (1 - u) / F.col("size")).otherwise(F.lit(float("inf")))
-    ranked = numbered(rows, ["source"], [rank], "__reach", F.col("size")).alias("r")
+    keyed = rows.withColumns({"__id": F.monotonically_increasing_id(), "__rank": rank})
+    ranked = numbered(keyed, ["source"], [F.col("__rank")], "__reach", F.col("size")).alias("r")
     t = targets.alias("t")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    rows = ranked.join(t, F.col("r.source").eqNullSafe(F.col("t.source"))).select("r.*", "t.source_size", "t.target", whole.alias("__whole"))
-    rows = stored(rows.withColumn("__rest", F.col("target") - F.col("__whole") * F.col("source_size")), "ranked")
-    # The front of the ranking leaves a gap; the document that fits it best is taken too.
-    taken = F.col("__reach") <= F.col("__rest")
-    ends = rows.groupBy("source").agg(F.max(F.when(taken, F.col("__reach")).otherwise(F.lit(0))).alias("__end")).alias("e")
-    gap = F.col("__rest") - F.col("__end")
-    open_rows = rows.alias("r").where(~taken & (F.col("size") > 0)).join(ends, F.col("r.source").eqNullSafe(F.col("e.source"))).select("r.*", "__end")
-    fill = open_rows.where(F.col("size") < 2 * gap).groupBy("source").agg(F.min_by("__reach", F.struct(F.abs(F.col("size") - gap), "__reach")).alias("__fill")).alias("f")
-    found = rows.alias("r").join(fill, F.col("r.source").eqNullSafe(F.col("f.source")), "left").select("r.*", "__fill")
-    extra = ((taken & (F.col("size") > 0)) | F.coalesce((F.col("__reach") == F.col("__fill")) & (F.col("size") > 0), F.lit(False))).cast("long")
-    return found.withColumn("copies", F.col("__whole") + extra).drop("__reach", "__whole", "__rest", "__fill")
+    found = ranked.join(t, F.col("r.source").eqNullSafe(F.col("t.source"))).select("r.*", "t.source_size", "t.target", whole.alias("__whole"))
+    found = found.withColumn("__rest", F.col("target") - F.col("__whole") * F.col("source_size"))
+    found = stored(found.withColumn("__front", (F.col("__reach") <= F.col("__rest")) & (F.col("size") > 0)), "ranked")
+    fill = _filling(found).select(F.col("__id").alias("__fill"))
+    extra = (F.col("__front") | F.col("__fill").isNotNull()).cast("long")
+    return found.join(fill, F.col("__id") == F.col("__fill"), "left").select(*rows.columns, "source_size", "target", (F.col("__whole") + extra).alias("copies"))
+
+
+def _filling(ranked: DataFrame) -> DataFrame:
+    """__id of the rows that fill what the front of each source's ranking leaves of its target.
+
+    They are taken down the ranking, passing over rows longer than what is still open, until none fits.
+    The shortest row left is taken too if that brings the source closer to its target.
+    """
+    left = ranked.where("not __front and size > 0").select("source", "size", "__rank", "__id")
+    end = F.max(F.when(F.col("__front"), F.col("__reach")).otherwise(F.lit(0)))
+    gaps = stored(ranked.groupBy("source").agg((F.first("__rest") - end).alias("gap")), "gaps")
+    first = F.row_number().over(Window.partitionBy("source").orderBy("__rank", "__id"))
+    taken = None
+    while True:
+        unused = left if taken is None else left.join(taken, "__id", "left_anti")
+        unused = unused.alias("r").join(gaps.alias("g"), F.col("r.source").eqNullSafe(F.col("g.source"))).select("r.*", "g.gap")
+        fitting = unused.where("size <= gap").withColumn("__first", first).where(F.col("__first") <= FITTING_ROWS)
+        # A bounded number of rows of each source.
+        lists = fitting.groupBy("source", "gap").agg(F.sort_array(F.collect_list(F.struct("__rank", "__id", "size"))).alias("rows"))
+        start = F.struct(F.col("gap").alias("gap"), F.array().cast("array<bigint>").alias("ids"))
+        steps = F.aggregate("rows", start, lambda s, r: F.when(r["size"] <= s["gap"], F.struct((s["gap"] - r["size"]).alias("gap"), F.concat(s["ids"], F.array(r["__id"])).alias("ids"))).otherwise(s))
+        found = stored(lists.select("source", steps.alias("s")).select("source", "s.gap", "s.ids"), "filling")
+        if found.isEmpty():
+            break
+        more = found.select(F.explode("ids").alias("__id"))
+        taken = more if taken is None else taken.union(more)
+        after = found.select(F.col("source").alias("__source"), F.col("gap").alias("__gap"))
+        gaps = gaps.join(after, F.col("source").eqNullSafe(F.col("__source")), "left").select("source", F.when(F.col("__gap").isNotNull(), F.col("__gap")).otherwise(F.col("gap")).alias("gap"))
+        gaps = stored(gaps, "gaps")
+    closer = unused.where(F.col("size") < 2 * F.col("gap")).groupBy("source").agg(F.min_by("__id", F.struct("size", "__rank", "__id")).alias("__id")).select("__id")
+    return closer if taken is None else taken.union(closer)
 
 
 def _random(seed: int) -> Column:
@@ -82,9 +112,9 @@ def _random(seed: int) -> Column:
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 1) -> DataFrame:
     """The mixed corpus: each row of ``docs`` (doc_id, text, source and more) as often as it is taken."""
     rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
-    narrow = rows.select(F.col("__row").alias("row"), "source", word_count(F.col("text")).alias("size"), _random(seed).alias("random"))
-    often = copies(narrow, weights, share, most).where("copies > 0").select("row", "copies")
-    repeated = rows.join(often, F.col("__row") == F.col("row")).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    narrow = rows.select("__row", "source", word_count(F.col("text")).alias("size"), _random(seed).alias("random"))
+    often = copies(narrow, weights, share, most).where("copies > 0").select("__row", F.col("copies").alias("__copies"))
+    repeated = rows.join(often, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")))
     return repeated.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

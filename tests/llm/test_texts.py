@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import licences, mixing, near_duplicates, personal_data, quality, repeated_passages, shards
 
@@ -207,10 +208,27 @@ def test_mix_reaches_targets(docs, rows):
     again = mixing.copies(narrow.repartition(3)).collect()
     assert Counter(map(str, found)) == Counter(map(str, again))
     assert all(0 <= r.copies <= 2 for r in found)
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        whole = own[0].target // own[0].source_size
+        taken, short = sum(r.copies * r["size"] for r in own), min((r["size"] for r in own if r["size"] and r.copies == whole), default=1)
+        assert abs(taken - own[0].target) <= short
     total = sum(r["size"] for r in found)
     assert abs(sum({r.source: r.target for r in found}.values()) - 1.5 * total) < 1e-6 * total
 
 
+def test_mix_passes_over_long_documents(spark):
+    sizes = [20_000] + [150] * 300
+    rows = spark.createDataFrame([("s", n, i * 7_919_000_000_001) for i, n in enumerate(sizes)] + [("t", 50, i) for i in range(900)], "source string, size long, random long")
+    for random in (0, 1, 2):
+        found = mixing.copies(rows.withColumn("random", F.xxhash64(F.lit(random), "random"))).collect()
+        for source in ("s", "t"):
+            own = [r for r in found if r.source == source]
+            assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 150
+    named = spark.createDataFrame([(1, "a b c", "s", 5, 6)], "doc_id long, text string, source string, copies long, row long")
+    assert {tuple(r) for r in mixing.mix(named).collect()} <= {(1, "a b c", "s", 5, 6)}
+
+
 def test_personal_data_in_plain_prose(spark):
     plain = spark.createDataFrame([(1, "Nothing private stands here.", "s", 0.5, 1), (2, "Nor here.", "s", 0.5, 2)], SCHEMA)
     for docs in (plain, plain.limit(1)):
