@@ -111,6 +111,28 @@ def test_incremental_runs_load_only_new_files(spark, setup):
     assert [r.records_ingested for r in audit.read().orderBy("start_time").collect()] == [1, 2, 0]
 
 
+def test_load_after_a_crash_reports_its_files(spark, setup):
+    root, store, spec = setup
+    audit, ckpt = AuditLog(store), os.path.join(root, "ckpt")
+    deliver(root, "a.json", [order(1), order(2)], 1_000)
+
+    class CrashBeforeSuccess(SF.AuditedBatchSink):
+        """Fails after writing rows, before logging success (made up for the test)."""
+
+        def _log(self, batch_id, status, *rest):
+            if status == "SUCCESS":
+                raise RuntimeError("crash after write")
+            super()._log(batch_id, status, *rest)
+
+    with pytest.raises(Exception):
+        SF.load_new_files(spark, spec, CrashBeforeSuccess(store, "bronze_orders", "inc", "run1", spec.path, root), ckpt, audit)
+    deliver(root, "b.json", [order(3)], 2_000)
+    report = SF.load_new_files(spark, spec, SF.AuditedBatchSink(store, "bronze_orders", "inc", "run2", spec.path, root), ckpt, audit)
+    assert report == {"files": 2, "rows": 3}
+    assert sorted((r.row_id, r.run_id) for r in store.read("bronze_orders").collect()) == [(1, "run2"), (2, "run2"), (3, "run2")]
+    assert [(r.status, r.records_ingested) for r in audit.read().orderBy("start_time").collect()] == [("FAILED", 0), ("SUCCESS", 3)]
+
+
 def test_new_fields_arrive_as_new_columns(spark, setup):
     root, store, spec = setup
     deliver(root, "a.json", [order(1)], 1_000)
