@@ -1,9 +1,13 @@
 """Exact top-k search by largest inner product with pairs of cover trees.
 
 Queries and candidates are both indexed by cover trees: a node has a centre and a radius that covers
-its points, and its children cover them with half that radius. A pair of nodes is skipped when the
-largest inner product that centres and radii allow is below the worst k-th best score within the
-query node. Each block of vectors has a tree of its own, built once; trees meet in tiles.
+its points, and its children cover them with a radius smaller by ``STEP``. A pair of nodes is skipped
+when the largest inner product that centres, radii and lengths allow is below the worst k-th best
+score within the query node. Each block of vectors has a tree of its own, built once; trees meet in
+tiles.
+
+The step is small because distances in many dimensions are nearly equal: with half the radius, almost
+every point would need a node of its own at once. Children of few points are kept in one leaf.
 """
 
 from __future__ import annotations
@@ -16,25 +20,27 @@ from strata.llm.blocks import best_matches, ranked, usable
 from strata.session import source_table
 
 QUERY_ROWS, CANDIDATE_ROWS = 1024, 4096
-#: A node of at most so many points is not divided further.
-LEAF_ROWS = 256
-
-
-def _split(points: np.ndarray, rows: np.ndarray, centre: int, radius: float) -> list[tuple[np.ndarray, int, float]] | None:
-    """Children that cover ``rows`` with half the radius; None if most would hold a point or two."""
-    nearest, owner, centres = np.full(len(rows), np.inf), np.zeros(len(rows), int), []
-    following = int(np.flatnonzero(rows == centre)[0])
-    while True:
+#: A child's radius is its parent's, divided by this, or less.
+STEP = 1.1
+#: A node of at most ``LEAF_ROWS`` is not divided further; children below ``FEW_ROWS`` share a leaf.
+LEAF_ROWS, FEW_ROWS = 64, 8
+
+
+def _split(points: np.ndarray, rows: np.ndarray, centre: int, radius: float) -> list[tuple[np.ndarray, int, float, bool]]:
+    """Children of a node: points, centre, radius and whether it stays a leaf. Radii are at most ``radius / STEP``, but for
+    the leaf that takes the points of all small children and keeps the node's own centre."""
+    own = np.linalg.norm(points[rows] - points[centre], axis=1)
+    nearest, owner, centres = own.copy(), np.zeros(len(rows), int), [centre]
+    while nearest.max() > radius / STEP:
+        following = int(nearest.argmax())
         gap = np.linalg.norm(points[rows] - points[rows[following]], axis=1)
         closer = gap < nearest
         nearest[closer], owner[closer] = gap[closer], len(centres)
         centres.append(int(rows[following]))
-        following = int(nearest.argmax())
-        if nearest[following] <= radius / 2:
-            break
-        if len(centres) > len(rows) // 16:
-            return None
-    return [(rows[owner == i], c, float(nearest[owner == i].max())) for i, c in enumerate(centres)]
+    small = np.bincount(owner) < FEW_ROWS
+    children = [(rows[owner == i], centres[i], float(nearest[owner == i].max()), False) for i in np.flatnonzero(~small)]
+    rest = small[owner]
+    return [*children, (rows[rest], centre, float(own[rest].max()), True)] if rest.any() else children
 
 
 def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,17 +52,16 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     nodes, radii = [], []
     placed = 0
 
-    def grow(rows: np.ndarray, centre: int, radius: float) -> None:
+    def grow(rows: np.ndarray, centre: int, radius: float, leaf: bool = False) -> None:
         nonlocal placed
         at, start = len(nodes), placed
         nodes.append([start, start + len(rows), centre, 0])
         radii.append(radius)
-        children = _split(points, rows, centre, radius) if len(rows) > LEAF_ROWS and radius > 0 else None
-        if children is None:
+        if leaf or len(rows) <= LEAF_ROWS or radius == 0:
             order.append(rows)
             placed += len(rows)
         else:
-            for child in children:
+            for child in _split(points, rows, centre, radius):
                 grow(*child)
         nodes[at][3] = len(nodes)
 
@@ -72,7 +77,8 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, nodes, np.array(radii)
 
 
-def _pack(ids: np.ndarray, vectors: np.ndarray) -> bytes:
+def pack_tree(ids: np.ndarray, vectors: np.ndarray) -> bytes:
+    """A block of vectors with its tree."""
     places, nodes, radii = cover_tree(vectors)
     head = np.array([*vectors.shape, len(nodes)], np.int64)
     return b"".join(x.tobytes() for x in (head, ids[places].astype(np.int64), nodes, radii, vectors[places]))
@@ -86,32 +92,59 @@ def _unpack(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return ids, nodes, radii, np.frombuffer(block, np.float64, n * d, 24 + 8 * n + 40 * m).reshape(n, d)
 
 
-def _children(nodes: np.ndarray, node: int) -> list[int]:
-    out, child = [], node + 1
-    while child < nodes[node, 3]:
-        out.append(child)
-        child = int(nodes[child, 3])
+def _children(nodes: np.ndarray) -> list[list[int]]:
+    """Each node's children."""
+    out: list[list[int]] = []
+    for node, after in enumerate(nodes[:, 3].tolist()):
+        child, own = node + 1, []
+        while child < after:
+            own.append(child)
+            child = int(nodes[child, 3])
+        out.append(own)
     return out
 
 
-def _tile(queries, candidates, k: int):
-    q_ids, q_nodes, q_radii, q = _unpack(queries)
-    c_ids, c_nodes, c_radii, c = _unpack(candidates)
+def largest_products(q: np.ndarray, q_nodes: np.ndarray, q_radii: np.ndarray, c: np.ndarray, c_nodes: np.ndarray, c_radii: np.ndarray) -> np.ndarray:
+    """For each pair of nodes, a bound that no inner product of their points exceeds.
+
+    It is the smaller of two: one from the centres' product and the radii, one from the least distance
+    that the radii leave between two points and the greatest lengths in both nodes.
+    """
     q_centres, c_centres = q[q_nodes[:, 2]], c[c_nodes[:, 2]]
     q_norms, c_norms = np.linalg.norm(q_centres, axis=1), np.linalg.norm(c_centres, axis=1)
-    most = q_centres @ c_centres.T + q_norms[:, None] * c_radii + q_radii[:, None] * (c_norms + c_radii)
-    most += 1e-9 * (1 + np.abs(most))
+    products = q_centres @ c_centres.T
+    near = products + q_norms[:, None] * c_radii + q_radii[:, None] * (c_norms + c_radii)
+    apart = np.sqrt(np.maximum(q_norms[:, None] ** 2 + c_norms**2 - 2 * products, 0)) - q_radii[:, None] - c_radii
+    q_most, c_most = (np.array([squares[a:b].max() for a, b in nodes[:, :2]]) for squares, nodes in (((q**2).sum(axis=1), q_nodes), ((c**2).sum(axis=1), c_nodes)))
+    sums = q_most[:, None] + c_most
+    # The margin exceeds the rounding of all terms.
+    return np.minimum(near, (sums - np.maximum(apart, 0) ** 2) / 2) + 1e-7 * (1 + sums)
+
+
+def search_pair(queries, candidates, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Query ids, each one's best scores and their ids, and how many pairs of vectors were compared."""
+    q_ids, q_nodes, q_radii, q = _unpack(queries)
+    c_ids, c_nodes, c_radii, c = _unpack(candidates)
+    most = largest_products(q, q_nodes, q_radii, c, c_nodes, c_radii)
+    # Below the leaves, each query is a node of radius 0.
+    at = np.arange(len(q))
+    single = largest_products(q, np.stack([at, at + 1, at], axis=1), np.zeros(len(q)), c, c_nodes, c_radii)
+    below_q, below_c = _children(q_nodes), _children(c_nodes)
     scores = np.full((len(q_ids), k), -np.inf)
     found = np.full((len(q_ids), k), np.iinfo(np.int64).max)
+    compared = 0
 
     def scan(a: int, b: int) -> None:
         """Hold two leaves against each other and keep each query's best."""
-        rows, columns = slice(*q_nodes[a, :2]), slice(*c_nodes[b, :2])
+        nonlocal compared
+        rows, columns = np.arange(*q_nodes[a, :2]), slice(*c_nodes[b, :2])
+        rows = rows[single[rows, b] >= scores[rows, -1]]
         got = q[rows] @ c[columns].T
+        compared += got.size
         got[q_ids[rows, None] == c_ids[columns]] = -np.inf
         better = np.flatnonzero((got >= scores[rows, -1:]).any(axis=1))
         for i in better:
-            row = q_nodes[a, 0] + i
+            row = rows[i]
             near = np.flatnonzero((got[i] >= scores[row, -1]) & (got[i] > -np.inf))
             every = np.concatenate([scores[row], got[i, near]])
             names = np.concatenate([found[row], c_ids[columns][near]])
@@ -121,17 +154,21 @@ def _tile(queries, candidates, k: int):
     def meet(a: int, b: int) -> None:
         if most[a, b] < scores[slice(*q_nodes[a, :2]), -1].min():
             return
-        below_a, below_b = _children(q_nodes, a), _children(c_nodes, b)
-        if not below_a and not below_b:
+        if not below_q[a] and not below_c[b]:
             scan(a, b)
-        elif below_a and (not below_b or q_radii[a] > c_radii[b]):
-            for child in below_a:
+        elif below_q[a] and (not below_c[b] or q_radii[a] > c_radii[b]):
+            for child in below_q[a]:
                 meet(child, b)
         else:
-            for child in sorted(below_b, key=lambda child: -most[a, child]):
+            for child in sorted(below_c[b], key=lambda child: -most[a, child]):
                 meet(a, child)
 
     meet(0, 0)
+    return q_ids, scores, found, compared
+
+
+def _tile(queries, candidates, k: int):
+    q_ids, scores, found, _ = search_pair(queries, candidates, k)
     rows, columns = np.nonzero(scores > -np.inf)
     ids, counts, names, best = ranked(q_ids, rows, found[rows, columns], scores[rows, columns], k)
     return ids, counts, names, best.astype(np.int64)
@@ -147,7 +184,7 @@ def best_whole_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> D
     no part. A repeated row counts once.
     """
     fit = F.col("vec_id").isNotNull() & usable(F.col("embedding"))
-    return best_matches(queries.where(fit), vectors.where(fit), k, _pack, _tile, "long", QUERY_ROWS, CANDIDATE_ROWS)
+    return best_matches(queries.where(fit), vectors.where(fit), k, pack_tree, _tile, "long", QUERY_ROWS, CANDIDATE_ROWS)
 
 
 def run_best_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from strata.llm.cover_trees import best_whole_products, cover_tree
+from strata.llm.cover_trees import best_whole_products, cover_tree, pack_tree, search_pair
 from strata.llm.nearest_vectors import nearest_vectors
 from strata.llm.pieces import Transducer, default_model, encode
 
@@ -43,6 +43,25 @@ def test_cover_tree_covers():
         assert np.linalg.norm(points[places[start:end]] - points[places[centre]], axis=1).max() <= radius + 1e-12
 
 
+def test_cover_tree_has_levels_in_many_dimensions():
+    points = np.random.default_rng(6).normal(size=(2000, 64))
+    _, nodes, _ = cover_tree(points / np.linalg.norm(points, axis=1)[:, None])
+    inner = [i for i, (_, _, _, after) in enumerate(nodes) if after > i + 1]
+    assert len(nodes) > 30 and len(inner) > 5
+
+
+def test_search_skips_far_nodes():
+    rng = np.random.default_rng(7)
+    centres = rng.integers(-250, 250, (40, 32))
+    points = (centres[rng.integers(0, 40, 3000)] + rng.integers(-4, 5, (3000, 32))).astype(float)
+    ids = np.arange(3000)
+    found, scores, _, compared = search_pair(pack_tree(ids[::10], points[::10]), pack_tree(ids, points), 5)
+    products = points[found] @ points.T
+    products[np.arange(len(found)), found] = -np.inf
+    assert (scores == -np.sort(-products, axis=1)[:, :5]).all()
+    assert compared < len(found) * 3000 / 2
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a model file")
 def test_pieces_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
