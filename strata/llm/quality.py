@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -125,10 +125,11 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     """
     agreed = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("g")).where("good = g").drop("g")
     pick = F.xxhash64("doc_id", "text").alias("pick")
-    known = docs.select("doc_id", pick).join(agreed, "doc_id").select("pick", "good").distinct()
-    order = F.row_number().over(Window.partitionBy("good").orderBy("pick"))
-    # At most texts_per_class rows of a class: small enough to send to all tasks.
-    sample = stored(known.withColumn("n", order).where(F.col("n") <= texts_per_class).drop("n"), "sample")
+    known = stored(docs.select("doc_id", pick).join(agreed, "doc_id").select("pick", "good").distinct(), "labelled")
+    # At most texts_per_class rows of a class: each task keeps its own first ones, and the rest is small
+    # enough to send to all tasks.
+    first = [known.where(good).orderBy("pick").limit(texts_per_class) for good in (F.col("good"), ~F.col("good"))]
+    sample = stored(first[0].union(first[1]), "sample")
     chosen = docs.select("text", pick).join(F.broadcast(sample), "pick")
     rows = map_batches(chosen, _featurise, "pick long, good boolean, features binary").dropDuplicates(["pick"])
     text_tasks(docs.sparkSession, TEXT_ROWS_PER_BATCH)
@@ -173,9 +174,12 @@ def _model(spark: SparkSession, docs: DataFrame, source_dir: str):
 
 
 def drop_poor_texts(docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` whose texts score at least ``KEEP_FROM``, by a model fitted to the ``labels`` table."""
-    scored = score(docs, _model(docs.sparkSession, docs, source_dir))
-    return scored.where(F.col("score") >= KEEP_FROM).select(*docs.columns)
+    """``docs`` whose texts score at least ``KEEP_FROM``, by a model fitted to the ``labels`` table.
+
+    All columns stay as they are, also one named ``score``.
+    """
+    scored = score(docs.withColumnRenamed("score", "__own_score"), _model(docs.sparkSession, docs, source_dir))
+    return scored.where(F.col("score") >= KEEP_FROM).drop("score").withColumnRenamed("__own_score", "score").select(*docs.columns)
 
 
 def run_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -180,6 +180,16 @@ def test_quality_on_held_out_texts(spark):
     assert len(scored) == 242 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_filter_keeps_all_columns(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, sentence(rng, 40) if i % 3 else " ".join([sentence(rng, 1)] * 30), i + 0.5) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(240)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = quality.drop_poor_texts(docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.score) for r in kept.collect()} == {(i, i + 0.5) for i in range(240) if i % 3}
+
+
 def test_shards_have_the_smallest_capacity(docs, rows):
     from pyspark.sql import functions as F
 
