@@ -11,17 +11,21 @@ Every check tags a failing row with a message in ``_dq_error`` (NULL when it pas
 - ``ref_integrity``: key absent from ``table.column``, NULL fails, ``<f> missing reference``
 
 Rules run in rule order and **the first failure wins**: a row rejected by an earlier rule is not a
-surviving row for later key rules, so its twin is not a duplicate. The split is done in one pass
-over a single tagged frame: ``_dq_error = coalesce(_dq_error, this_rule)``. Key rules aggregate the
-surviving rows per key (partial aggregation collapses hot keys on the map side) and join the small
-per-key result back, so no key's rows are ever gathered into one task.
+surviving row for later key rules, so its twin is not a duplicate.
+
+Consecutive rules that look at single rows or at one and the same key are checked together, with one
+aggregate of the surviving rows per key (partial aggregation collapses hot keys on the map side). The
+keys that fail are joined back, so no key's rows are ever gathered into one task. As the rows are read
+for the aggregate and for the join, ``stage`` can store them in between: their source is then read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +34,10 @@ from strata.functions.text import is_blank
 from strata.operators.rules import CHECK_TYPES, Rule, rules_for
 
 ERROR = "_dq_error"
+KEY_CHECKS = ("duplicate_key", "conflicting_key")
 log = logging.getLogger(__name__)
 
 
-def _tag(df: DataFrame, fails: Column, message: str) -> DataFrame:
-    return df.withColumn(ERROR, F.coalesce(F.col(ERROR), F.when(fails, F.lit(message))))
-
-
 def _message(rule: Rule) -> str:
     f = rule.field_name
     return {
@@ -71,64 +72,66 @@ def resolve_reference(df: DataFrame, rule: Rule, references: Mapping[str, DataFr
     return df.sparkSession.table(table), column
 
 
-def check_not_null(df: DataFrame, rule: Rule) -> DataFrame:
-    return _tag(df, is_blank(rule.field_name), _message(rule))
-
-
-def check_min(df: DataFrame, rule: Rule) -> DataFrame:
-    bound = float(rule.format)
-    return _tag(df, F.col(rule.field_name).try_cast("double") < F.lit(bound), _message(rule))
-
-
-def check_range(df: DataFrame, rule: Rule) -> DataFrame:
-    low, high = _bounds(rule)
+def row_failure(rule: Rule) -> Column:
+    """Whether a row fails a ``not_null``, ``min`` or ``range`` rule; never NULL."""
+    if rule.ruletype == "not_null":
+        return is_blank(rule.field_name)
     value = F.col(rule.field_name).try_cast("double")
-    return _tag(df, ~value.between(F.lit(low), F.lit(high)), _message(rule))
-
-
-def _scope_cols(scope):
-    return [F.col(c).alias(f"__scope_{i}") for i, c in enumerate(scope)]
-
-
-def _scope_match(df: DataFrame, other: DataFrame, scope) -> Column:
-    cond = F.lit(True)
-    for i, c in enumerate(scope):
-        cond = cond & df[c].eqNullSafe(other[f"__scope_{i}"])
-    return cond
-
-
-def check_duplicate_key(df: DataFrame, rule: Rule, scope=()) -> DataFrame:
-    key = rule.field_name
-    k, n = "__dup_key", "__dup_rows"
-    counts = (
-        df.filter(F.col(ERROR).isNull())
-        .groupBy(*_scope_cols(scope), F.col(key).alias(k))
-        .agg(F.count(F.lit(1)).alias(n))
-        .filter(F.col(n) > 1)
-    )
-    joined = df.join(counts, df[key].eqNullSafe(counts[k]) & _scope_match(df, counts, scope), "left")
-    fails = F.col(ERROR).isNull() & F.col(n).isNotNull()
-    return _tag(joined, fails, _message(rule)).drop(k, n, *[f"__scope_{i}" for i in range(len(scope))])
-
-
-def check_conflicting_key(df: DataFrame, rule: Rule, scope=()) -> DataFrame:
-    key = rule.field_name
+    if rule.ruletype == "min":
+        fails = value < F.lit(float(rule.format))
+    else:
+        low, high = _bounds(rule)
+        fails = ~value.between(F.lit(low), F.lit(high))
+    return F.coalesce(fails, F.lit(False))
+
+
+def _key_failure(rule: Rule, number: int, alive: Column) -> tuple[list[Column], Column]:
+    """Aggregates over a key's ``alive`` rows, and whether they make the key fail the rule."""
+    if rule.ruletype == "duplicate_key":
+        return [F.count_if(alive).alias(f"__rows_{number}")], F.col(f"__rows_{number}") > 1
     columns = [c.strip() for c in (rule.rule_params or "").split(",") if c.strip()]
     if not columns:
-        raise ValueError(f"conflicting_key rule on {key} needs rule_params listing columns")
-    k = "__conf_key"
-    aggs = []
+        raise ValueError(f"conflicting_key rule on {rule.field_name} needs rule_params listing columns")
+    aggregates, differs = [], F.lit(False)
     for i, c in enumerate(columns):
-        aggs += [F.min(c).alias(f"__conf_min{i}"), F.max(c).alias(f"__conf_max{i}")]
-    per_key = df.filter(F.col(ERROR).isNull() & F.col(key).isNotNull()).groupBy(*_scope_cols(scope), F.col(key).alias(k)).agg(*aggs)
-    conflict = F.lit(False)
-    for i in range(len(columns)):
-        conflict = conflict | F.coalesce(F.col(f"__conf_min{i}") != F.col(f"__conf_max{i}"), F.lit(False))
-    scoped = [f"__scope_{i}" for i in range(len(scope))]
-    conflicted = per_key.filter(conflict).select(*scoped, k, F.lit(True).alias("__conf_hit"))
-    joined = df.join(conflicted, (df[key] == conflicted[k]) & _scope_match(df, conflicted, scope), "left")
-    fails = F.col(ERROR).isNull() & F.col("__conf_hit").isNotNull()
-    return _tag(joined, fails, _message(rule)).drop(k, "__conf_hit", *scoped)
+        low, high = f"__min_{number}_{i}", f"__max_{number}_{i}"
+        value = F.when(alive, F.col(c))
+        aggregates += [F.min(value).alias(low), F.max(value).alias(high)]
+        differs = differs | F.coalesce(F.col(low) != F.col(high), F.lit(False))
+    return aggregates, F.col("__key").isNotNull() & differs
+
+
+def check_rows_and_key(df: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -> DataFrame:
+    """Tag rows by rules on single rows and on one key, in their order, with one aggregate per key.
+
+    A key that fails a rule loses all the rows it still has. So the rows that a later rule on the key
+    looks at are those that passed the row checks before it; where an earlier key rule took them, they
+    already have its message.
+    """
+    alive = F.col(ERROR).isNull()
+    key, aggregates, failures, errors = None, [], [], [F.col(ERROR)]
+    for i, rule in enumerate(rules):
+        if rule.ruletype in KEY_CHECKS:
+            key = rule.field_name
+            needed, fails = _key_failure(rule, i, alive)
+            aggregates += needed
+            failures.append(fails.alias(f"__fails_{i}"))
+            fails = F.col(f"__fails_{i}")
+        else:
+            fails = row_failure(rule)
+            alive = alive & ~fails
+        errors.append(F.when(fails, F.lit(_message(rule))))
+    if key is None:
+        return df.withColumn(ERROR, F.coalesce(*errors))
+    parts = [F.col(c).alias(f"__scope_{i}") for i, c in enumerate(scope)]
+    per_key = df.filter(F.col(ERROR).isNull()).groupBy(*parts, F.col(key).alias("__key")).agg(*aggregates)
+    names = [f"__scope_{i}" for i in range(len(scope))]
+    failed = per_key.filter(reduce(or_, failures)).select(*names, "__key", *failures)
+    same = df[key].eqNullSafe(failed["__key"])
+    for c, name in zip(scope, names, strict=True):
+        same = same & df[c].eqNullSafe(failed[name])
+    added = [c for c in failed.columns if c not in df.columns]
+    return df.join(failed, same, "left").withColumn(ERROR, F.coalesce(*errors)).drop(*added)
 
 
 def check_reference(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -136,40 +139,49 @@ def check_reference(df: DataFrame, rule: Rule, references: Mapping[str, DataFram
     k = "__ref_key"
     keys = ref.select(F.col(column).alias(k)).filter(F.col(k).isNotNull()).distinct().withColumn("__ref_hit", F.lit(True))
     joined = df.join(keys, df[rule.field_name] == keys[k], "left")
-    return _tag(joined, F.col("__ref_hit").isNull(), _message(rule)).drop(k, "__ref_hit")
-
-
-def apply_check(df: DataFrame, rule: Rule, references: Mapping[str, DataFrame] | None = None, scope=()) -> DataFrame:
-    if ERROR not in df.columns:
-        df = df.withColumn(ERROR, F.lit(None).cast("string"))
-    kind = rule.ruletype
-    if kind == "not_null":
-        return check_not_null(df, rule)
-    if kind == "min":
-        return check_min(df, rule)
-    if kind == "range":
-        return check_range(df, rule)
-    if kind == "duplicate_key":
-        return check_duplicate_key(df, rule, scope)
-    if kind == "conflicting_key":
-        return check_conflicting_key(df, rule, scope)
-    if kind == "ref_integrity":
-        return check_reference(df, rule, references)
-    raise ValueError(f"unknown validation rule type: {kind!r}")
-
-
-def tag_by_rules(df: DataFrame, rules: Iterable[Rule], references: Mapping[str, DataFrame] | None = None, scope=()) -> DataFrame:
+    missing = F.when(F.col("__ref_hit").isNull(), F.lit(_message(rule)))
+    return joined.withColumn(ERROR, F.coalesce(F.col(ERROR), missing)).drop(k, "__ref_hit")
+
+
+def rule_groups(rules: Iterable[Rule]) -> list[list[Rule]]:
+    """Rules in order, cut where a reference is looked up or another key begins."""
+    groups: list[list[Rule]] = []
+    key = None
+    for rule in rules:
+        own = rule.field_name if rule.ruletype in KEY_CHECKS else None
+        alone = rule.ruletype == "ref_integrity" or (groups and groups[-1][0].ruletype == "ref_integrity")
+        if not groups or alone or (own and key and own != key):
+            groups.append([])
+            key = None
+        groups[-1].append(rule)
+        key = own or key
+    return groups
+
+
+def tag_by_rules(
+    df: DataFrame,
+    rules: Iterable[Rule],
+    references: Mapping[str, DataFrame] | None = None,
+    scope: Sequence[str] = (),
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The input rows, each with ``_dq_error`` set to its first failed ``quarantine`` rule (or NULL).
 
     ``scope`` names columns that split the rows into independent batches (for example a load
-    date): key rules then compare rows only within the same batch."""
+    date): key rules then compare rows only within the same batch. ``stage`` stores rows and returns
+    a reader of them; it is called before each group of rules that checks a key."""
     active = rules_for(rules, "quarantine")
     for r in active:
         if r.ruletype not in CHECK_TYPES:
             raise ValueError(f"unknown validation rule type: {r.ruletype!r}")
     tagged = df.withColumn(ERROR, F.lit(None).cast("string"))
-    for r in active:
-        tagged = apply_check(tagged, r, references, scope)
+    for group in rule_groups(active):
+        if group[0].ruletype == "ref_integrity":
+            tagged = check_reference(tagged, group[0], references)
+            continue
+        if stage and any(r.ruletype in KEY_CHECKS for r in group):
+            tagged = stage(tagged)
+        tagged = check_rows_and_key(tagged, group, scope)
     return tagged
 
 

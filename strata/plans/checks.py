@@ -230,7 +230,7 @@ def run_validate_by_rules(spark: SparkSession, source_dir: str, store: TableStor
     rules = load_rules(source_table(spark, source_dir, "quality_rules"), rule_set="products")
     rows = C.product_rows(source_table(spark, source_dir, "bronze_products"))
     store = store or TableStore(spark, new_run_dir(spark, "validate"))
-    store.create_from("product_rows_tagged", tag_by_rules(rows, rules))
+    store.create_from("product_rows_tagged", tag_by_rules(rows, rules, stage=store.stage))
     tagged = store.read("product_rows_tagged")
     if not store.exists("product_quarantine"):
         store.create("product_quarantine", tagged.schema)

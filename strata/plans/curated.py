@@ -112,12 +112,12 @@ def empty(spark, schema: StructType) -> DataFrame:
 # --- customers ---------------------------------------------------------------------------------
 
 
-def customer_candidates(bronze_customers: DataFrame, rules=CUSTOMER_RULES, scope=()) -> DataFrame:
+def customer_candidates(bronze_customers: DataFrame, rules=CUSTOMER_RULES, scope=(), stage=None) -> DataFrame:
     """Latest raw row per customer_id (NULLs one group), name cleansed into customer_name, tagged
     with ``_dq_error`` by the quarantine rules. With ``scope`` (e.g. ``["load_date"]``), each
-    batch of rows is deduplicated and checked on its own."""
+    batch of rows is deduplicated and checked on its own. ``stage`` is that of ``tag_by_rules``."""
     latest = latest_per_key(bronze_customers, [*scope, "customer_id"]).withColumnRenamed("name", "customer_name")
-    return tag_by_rules(clean_by_rules(latest, rules), rules, scope=scope)
+    return tag_by_rules(clean_by_rules(latest, rules), rules, scope=scope, stage=stage)
 
 
 def refine_customer_history(bronze_customers: DataFrame, dimension: DataFrame, as_of: dt.date, rules=CUSTOMER_RULES) -> tuple[DataFrame, DataFrame]:
@@ -156,9 +156,9 @@ def product_rows(bronze_products: DataFrame) -> DataFrame:
     return bronze_products.select(*cols)
 
 
-def product_candidates(bronze_products: DataFrame, rules=PRODUCT_RULES, scope=()) -> DataFrame:
+def product_candidates(bronze_products: DataFrame, rules=PRODUCT_RULES, scope=(), stage=None) -> DataFrame:
     latest = latest_per_key(bronze_products, [*scope, "product_id"])
-    return tag_by_rules(clean_by_rules(product_rows(latest), rules), rules, scope=scope)
+    return tag_by_rules(clean_by_rules(product_rows(latest), rules), rules, scope=scope, stage=stage)
 
 
 def refine_product_history(bronze_products: DataFrame, dimension: DataFrame, as_of: dt.date, rules=PRODUCT_RULES) -> tuple[DataFrame, DataFrame]:
@@ -176,10 +176,10 @@ def latest_orders(bronze_orders: DataFrame) -> DataFrame:
     return latest_per_key(bronze_orders, ["row_id"])
 
 
-def tag_orders(orders: DataFrame, product_dimension: DataFrame, customer_dimension: DataFrame, rules=ORDER_RULES) -> DataFrame:
+def tag_orders(orders: DataFrame, product_dimension: DataFrame, customer_dimension: DataFrame, rules=ORDER_RULES, stage=None) -> DataFrame:
     """Cleansed order rows, each with its first failed rule in ``_dq_error``."""
     references = {"silver_dim_product": product_dimension, "silver_dim_customer": customer_dimension}
-    return tag_by_rules(clean_by_rules(orders, rules), rules, references)
+    return tag_by_rules(clean_by_rules(orders, rules), rules, references, stage=stage)
 
 
 VALID = "__valid"

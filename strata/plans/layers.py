@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +137,7 @@ class Refresh:
         if self.done("dim_customer"):
             return self.store.read("dim_customer")
         with self.audit.failures(self.run_id, "bronze_customers", "dim_customer"):
-            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"]))
+            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"], stage=partial(self.stage, "customer_rows")))
         self.tagged["customers"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
@@ -151,7 +152,7 @@ class Refresh:
         if self.done("dim_customer_snapshot"):
             return self.store.read("dim_customer_snapshot")
         with self.audit.failures(self.run_id, "bronze_customers", "dim_customer_snapshot"):
-            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"]))
+            tagged = self.stage("customers", C.customer_candidates(self.source("bronze_customers"), self.rules["customers"], stage=partial(self.stage, "customer_rows")))
         self.append_rows("customer_quarantine", tagged.filter(F.col(ERROR).isNotNull()), "bronze_customers")
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
         snapshot = valid.select(
@@ -173,7 +174,7 @@ class Refresh:
         if self.done("dim_product"):
             return self.store.read("dim_product")
         with self.audit.failures(self.run_id, "bronze_products", "dim_product"):
-            tagged = self.stage("products", C.product_candidates(self.source("bronze_products"), self.rules["products"]))
+            tagged = self.stage("products", C.product_candidates(self.source("bronze_products"), self.rules["products"], stage=partial(self.stage, "product_rows")))
         self.tagged["products"] = tagged
         rejected = tagged.filter(F.col(ERROR).isNotNull())
         valid = tagged.filter(F.col(ERROR).isNull()).drop(ERROR)
@@ -191,7 +192,7 @@ class Refresh:
             return self.tagged["orders"]
         products, customers = self.products(), self.customers()
         with self.audit.failures(self.run_id, "bronze_orders", "orders"):
-            tagged = C.tag_orders(C.latest_orders(self.source("bronze_orders")), products, customers, self.rules["orders"])
+            tagged = C.tag_orders(C.latest_orders(self.source("bronze_orders")), products, customers, self.rules["orders"], partial(self.stage, "order_rows"))
             tagged_table = self.stage("orders", tagged)
         self.append_rows("order_quarantine", tagged_table.filter(F.col(ERROR).isNotNull()), "bronze_orders")
         self.tagged["orders"] = tagged_table

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def _replay_history(refresh: Refresh, dataset: str, key: str, tracked: Sequence[
     def apply(first: dt.date, last: dt.date) -> None:
         with refresh.audit.failures(refresh.run_id, source, table):
             rows = raw.filter(F.col(STEP).between(F.lit(first), F.lit(last)))
-            tagged = refresh.stage(f"{dataset}s", candidates(rows, scope=[STEP]))
+            tagged = refresh.stage(f"{dataset}s", candidates(rows, scope=[STEP], stage=partial(refresh.stage, f"{dataset}_rows")))
         _quarantine(refresh, f"{dataset}_quarantine", tagged.filter(F.col(ERROR).isNotNull()), source, f"{table}-{first}")
         valid = tagged.filter(F.col(ERROR).isNull() & F.col(key).isNotNull())
         before = refresh.store.read(table) if refresh.store.exists(table) else C.empty(refresh.spark, schema)

@@ -125,6 +125,12 @@ class TableStore:
         self.append(table, df)
         return self.name(table)
 
+    def stage(self, df: DataFrame, name: str = "rows") -> DataFrame:
+        """Write ``df`` to a table of this call's own, which no other run or try adds to, and read it."""
+        table = f"stage_{name}_{uuid.uuid4().hex}"
+        self.create_from(table, df)
+        return self.read(table)
+
     # --- schema growth --------------------------------------------------------------------
 
     def add_columns(self, table: str, df: DataFrame) -> list[str]:

@@ -95,7 +95,7 @@ def brute_force(rows, rules):
 row = st.fixed_dictionaries(
     {"k": st.sampled_from([None, "a", "b", "c"]), "v": st.sampled_from([None, "x", "y", " ", ""]), "n": st.sampled_from([None, -1.0, 0.0, 2.0])}
 )
-RULES = [q("v", "not_null"), q("k", "duplicate_key"), q("n", "min", "0"), q("k", "conflicting_key", params="v")]
+RULES = [q("v", "not_null"), q("k", "duplicate_key"), q("n", "min", "0"), q("k", "conflicting_key", params="v"), q("v", "duplicate_key")]
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -109,6 +109,23 @@ def test_one_pass_matches_rule_by_rule(spark, rows, rules):
     assert valid.count() + rejected.count() == len(rows)
 
 
+def test_rows_are_stored_once_per_key(spark):
+    stored = []
+
+    def stage(df):
+        stored.append(df.columns)
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    rows = [(0, "a", "x", 1.0), (0, "a", "y", 1.0), (0, "b", "z", -1.0), (0, "b", "z", 2.0), (0, None, "z", 1.0), (1, "a", "x", 1.0), (1, "c", "x", 1.0)]
+    df = spark.createDataFrame(rows, "day int, k string, v string, n double")
+    rules = [q("k", "conflicting_key", params="v"), q("n", "min", "0"), q("k", "duplicate_key"), q("k", "not_null"), q("v", "duplicate_key")]
+    tagged = tag_by_rules(df, rules, scope=["day"], stage=stage)
+    assert len(stored) == 2 and tagged.columns == [*df.columns, ERROR]
+    errors = {(r.day, r.k, r.v, r.n): r[ERROR] for r in tagged.collect()}
+    messages = ["k conflicting definition"] * 2 + ["n below minimum", None, "k is null"] + ["v duplicate key"] * 2
+    assert errors == dict(zip(rows, messages, strict=True))
+
+
 def test_freshness(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 12, 30, 12, 0),)], "ts timestamp")
     as_of = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
