@@ -205,3 +205,18 @@ def test_values_that_do_not_fit_are_kept(spark, store, tmp_path):
         ("d", 5, 0.1, None, None, None, None),
     ]
     assert loaded.where("run_id = 'None' and _rescued_data is not null").count() == 0
+
+
+def test_numbers_are_kept_without_reading_each_again(spark, tmp_path, capsys):
+    # Made up for the test: files whose misfits are texts, with misfit numbers, and with a byte order mark.
+    (tmp_path / "texts.json").write_text('[{"Row ID": 1, "Quantity": "3 pcs", "Price": 2.50}, {"Row ID": 2, "Quantity": 4, "Price": -0.0}]')
+    (tmp_path / "numbers.json").write_text('[{"Row ID": 3, "Quantity": 3.00, "Price": -7}, {"Row ID": 4, "Quantity": 5, "Price": {"a":  1}}]')
+    (tmp_path / "marked.json").write_text('[{"Row ID": 5, "Quantity": 6, "Price": 1e3}]', encoding="utf-8-sig")
+    rows = ingest.read_delivered(spark, ingest.order_spec(str(tmp_path), rescued="_rescued_data"))
+    got = [str(tuple(r)) for r in rows.orderBy("row_id").select("row_id", "quantity", "price", "_rescued_data").collect()]
+    want = [(1, None, 2.5, '{"quantity":"3 pcs"}'), (2, 4, -0.0, None), (3, None, -7.0, '{"quantity":"3.00"}'), (4, 5, None, '{"price":"{\\"a\\":  1}"}'), (5, 6, 1000.0, None)]
+    assert got == [str(r) for r in want]
+    # the second file is read for exact texts, the first is not
+    rows.explain("extended")
+    exact = [line for line in capsys.readouterr().out.splitlines() if "numbers.json" in line and "texts.json" not in line]
+    assert exact
