@@ -51,11 +51,15 @@ def compact(store: TableStore, table: str, target_file_bytes: int = TARGET_FILE_
 
 
 def rank_buckets(column: Column, boundaries: Sequence) -> Column:
-    """Number of boundaries strictly below the value: an order-preserving bucket id (NULL is 0)."""
+    """Number of boundaries (sorted) strictly below the value: an order-preserving bucket id (NULL is 0).
+
+    Found by halving, so a value is compared with few of the boundaries.
+    """
     if not boundaries:
         return F.lit(0)
     arr = F.array(*[F.lit(b) for b in boundaries])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < column)), F.lit(0))
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(len(boundaries).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(F.get(arr, found + step - 1) < column, step).otherwise(0))
 
 
 def interleave(buckets: Sequence[Column], bits: int) -> Column:
@@ -69,16 +73,16 @@ def interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def sample_boundaries(df: DataFrame, column: str, count: int, sample_rows: int = 20000, seed: int = 17) -> list:
-    """About ``count`` quantile boundaries of a column from a bounded random sample."""
-    total = df.count()
-    fraction = min(1.0, sample_rows / max(1, total))
-    values = sorted(r[0] for r in df.select(column).filter(F.col(column).isNotNull()).sample(False, fraction, seed).limit(sample_rows * 2).collect())
-    if not values:
-        return []
-    step = len(values) / (count + 1)
-    picked = sorted({values[min(len(values) - 1, int(step * (i + 1)))] for i in range(count)})
-    return picked
+def sample_boundaries(df: DataFrame, columns: Sequence[str], count: int, sample_rows: int = 20000, seed: int = 17) -> list[list]:
+    """About ``count`` quantile boundaries of each column from one bounded random sample."""
+    fraction = min(1.0, sample_rows / max(1, df.count()))
+    rows = df.select(*columns).sample(False, fraction, seed).limit(sample_rows * 2).collect()
+    found = []
+    for i in range(len(columns)):
+        values = sorted(r[i] for r in rows if r[i] is not None)
+        step = len(values) / (count + 1)
+        found.append(sorted({values[min(len(values) - 1, int(step * (j + 1)))] for j in range(count)}) if values else [])
+    return found
 
 
 def cluster(store: TableStore, table: str, columns: Sequence[str], bits: int = 8, target_file_bytes: int = TARGET_FILE_BYTES, max_records_per_file: int | None = None) -> dict:
@@ -91,12 +95,15 @@ def cluster(store: TableStore, table: str, columns: Sequence[str], bits: int = 8
     """
     df = store.read(table)
     pcol = store.partition_columns(table)[0]
-    buckets = [rank_buckets(F.col(c), sample_boundaries(df, c, 2**bits - 1)) for c in columns]
-    z = interleave(buckets, bits)
+    boundaries = sample_boundaries(df, columns, 2**bits - 1)
+    # columns of their own, as every bit of a bucket id is taken from it
+    buckets = {f"__bucket_{i}": rank_buckets(F.col(c), found) for i, (c, found) in enumerate(zip(columns, boundaries, strict=True))}
+    z = interleave([F.col(b) for b in buckets], bits)
     total_bytes = _partition_bytes(df, pcol).agg(F.sum("bytes")).collect()[0][0] or 0
     n_files = max(1, math.ceil(total_bytes / target_file_bytes), store.spark.sparkContext.defaultParallelism)
     data_cols = list(df.columns)
-    out = df.withColumn("__z", z).repartitionByRange(n_files, pcol, "__z").sortWithinPartitions(pcol, "__z").drop("__z")
+    placed = df.withColumns(buckets).withColumn("__z", z).drop(*buckets)
+    out = placed.repartitionByRange(n_files, pcol, "__z").sortWithinPartitions(pcol, "__z").drop("__z")
     version = store.new_version_folder(table)
     writer = out.select(*data_cols).write.partitionBy(pcol).mode("errorifexists")
     if max_records_per_file:

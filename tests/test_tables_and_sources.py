@@ -109,6 +109,16 @@ def test_clustering_keeps_rows_and_narrows_file_ranges(spark, store):
     assert sum(after) < sum(before)
 
 
+def test_bucket_ids_count_lower_boundaries_in_few_steps(spark):
+    values = ["a", "b", "bb", "c", "d", "e", "z", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for boundaries in ([], ["b"], ["b", "c"], ["b", "c", "d"], ["a", "b", "c", "d", "e"]):
+        got = {r.v: r.b for r in df.select("v", layout.rank_buckets(F.col("v"), boundaries).alias("b")).collect()}
+        assert got == {v: sum(b < v for b in boundaries) if v else 0 for v in values}
+    # one step per halving, not one per boundary
+    assert "filter(" not in str(layout.rank_buckets(F.col("v"), ["a", "b"]))
+
+
 def test_csv_binds_by_header_name(spark, tmp_path):
     folder = tmp_path / "csv"
     os.makedirs(folder / "a")
