@@ -26,28 +26,37 @@ def max_key(df: DataFrame, key_column: str) -> int:
     return int(value) if value is not None else 0
 
 
-def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], start_after: int = 0, buckets: int | None = None) -> DataFrame:
-    """Add ``key_column``: unique keys above ``start_after``, a function of the rows alone.
+def with_buckets(df: DataFrame, business_keys: Sequence[str], buckets: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with the bucket of each row, by its business key, and the number of buckets.
 
-    Row ``rn`` of bucket ``b`` gets ``start_after + (rn - 1) * buckets + b + 1``: buckets own
-    disjoint residues, so keys never collide, no count of any bucket is needed first, and the
-    input is computed once. Hashing spreads rows evenly, so the gaps stay small. There are as many
-    buckets as ``spark.sql.shuffle.partitions``, the setting that follows the data's size, and at
-    least 256.
+    There are as many as ``spark.sql.shuffle.partitions``, the setting that follows the data's size,
+    and at least 256.
     """
     buckets = buckets or max(256, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    order: list[Column] = [F.col(k).asc_nulls_first() for k in business_keys]
-    order += [F.col(c).asc_nulls_first() for c in df.columns if c not in business_keys and _orderable(df, c)]
     whole = F.xxhash64(*[F.col(c) for c in df.columns if _orderable(df, c)])
     # rows without a full business key would all share one bucket
     hashed = whole
     if business_keys:
         full_key = reduce(and_, [F.col(k).isNotNull() for k in business_keys])
         hashed = F.when(full_key, F.xxhash64(*[F.col(k) for k in business_keys])).otherwise(whole)
-    with_bucket = df.withColumn(_BUCKET, F.pmod(hashed, F.lit(buckets)))
+    return df.withColumn(_BUCKET, F.pmod(hashed, F.lit(buckets))), buckets
+
+
+def number_rows(df: DataFrame, key_column: str, business_keys: Sequence[str], start_after: int = 0, buckets: int | None = None) -> DataFrame:
+    """Add ``key_column``: unique keys above ``start_after``, a function of the rows alone.
+
+    Row ``rn`` of bucket ``b`` gets ``start_after + (rn - 1) * buckets + b + 1``: buckets own
+    disjoint residues, so keys never collide, no count of any bucket is needed first, and the
+    input is computed once. Hashing spreads rows evenly, so the gaps stay small. Rows that have a
+    bucket from ``with_buckets`` keep it.
+    """
+    if _BUCKET not in df.columns:
+        df, buckets = with_buckets(df, business_keys, buckets)
+    order: list[Column] = [F.col(k).asc_nulls_first() for k in business_keys]
+    order += [F.col(c).asc_nulls_first() for c in df.columns if c not in (*business_keys, _BUCKET) and _orderable(df, c)]
     rn = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).cast("long")
     key = F.lit(int(start_after)) + (rn - 1) * F.lit(int(buckets)) + F.col(_BUCKET) + 1
-    return with_bucket.withColumn(key_column, key).drop(_BUCKET)
+    return df.withColumn(key_column, key).drop(_BUCKET)
 
 
 def assign_keys(
@@ -61,7 +70,8 @@ def assign_keys(
     smallest existing key for it; the others get fresh unique keys above the existing maximum.
     Of several rows with one known business key, the first by their other columns keeps the key.
     NULL business keys never match. Existing keys are first narrowed to the incoming business
-    keys (a semi join), so only matching rows are aggregated and shuffled."""
+    keys (a semi join), so only matching rows are aggregated and shuffled. All rows of a key share a
+    bucket, so the rows are dealt out once, by bucket, for both numberings."""
     not_null = F.lit(True)
     for k in business_keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -74,13 +84,15 @@ def assign_keys(
         .agg(F.min(key_column).alias("__known_key"))
     )
     joined = rows.drop(key_column) if key_column in rows.columns else rows
-    joined = joined.join(known, list(business_keys), "left")
+    joined = joined.select(*business_keys, *[c for c in joined.columns if c not in business_keys])
+    joined, buckets = with_buckets(joined, business_keys, buckets)
+    joined = joined.join(known, list(business_keys), "left").repartition(_BUCKET)
     others = [F.col(c) for c in rows.columns if c not in (*business_keys, key_column) and _orderable(rows, c)]
     # rows without a known key need no comparison: they are spread by their other columns
-    repeats = Window.partitionBy(*business_keys, F.when(F.col("__known_key").isNull(), F.xxhash64(*(others or [F.lit(1)]))))
+    repeats = Window.partitionBy(_BUCKET, *business_keys, F.when(F.col("__known_key").isNull(), F.xxhash64(*(others or [F.lit(1)]))))
     first = F.row_number().over(repeats.orderBy(*(others or [F.lit(1)]))) == 1
     joined = joined.withColumn("__known_key", F.when(first, F.col("__known_key")))
-    old = joined.filter(F.col("__known_key").isNotNull()).withColumn(key_column, F.col("__known_key")).drop("__known_key")
+    old = joined.filter(F.col("__known_key").isNotNull()).withColumn(key_column, F.col("__known_key")).drop("__known_key", _BUCKET)
     fresh = joined.filter(F.col("__known_key").isNull()).drop("__known_key")
     fresh = number_rows(fresh, key_column, business_keys, max_key(existing, key_column), buckets)
     return old.unionByName(fresh)

@@ -100,3 +100,14 @@ def test_repeated_known_key_keeps_its_surrogate_key_once(spark):
     keyed = assign_keys(rows, known, ["id"], "sk").collect()
     assert [r.v for r in keyed if r.sk == 7] == ["a"]
     assert len({r.sk for r in keyed}) == 5
+
+
+def test_keys_are_assigned_with_one_exchange_of_the_rows(spark, capsys):
+    rows = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    existing = spark.range(10).select(F.col("id").alias("k"), (F.col("id") + 100).alias("sk"))
+    keyed = assign_keys(rows, existing, ["k"], "sk")
+    found = {r.k: r.sk for r in keyed.collect()}
+    assert len(set(found.values())) == 1000 and all(found[k] == k + 100 for k in range(10)) and min(found[k] for k in range(10, 1000)) > 109
+    keyed.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(__key_bucket" in line]
+    assert exchanges and all("REPARTITION_BY_COL" in line for line in exchanges)
