@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.sinks.tables import TableStore
 
@@ -34,20 +35,21 @@ def compact(store: TableStore, table: str, target_file_bytes: int = TARGET_FILE_
     """
     df = store.read(table)
     pcol = store.partition_columns(table)[0]
-    sizes = _partition_bytes(df, pcol)
-    plan = sizes.select(pcol, F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("int").alias("__nfiles"), "files")
-    before = plan.agg(F.sum("files")).collect()[0][0] or 0
-    n_out = plan.agg(F.sum("__nfiles")).collect()[0][0] or 1
+    # one row per partition, found in one pass over the files
+    sizes = _partition_bytes(df, pcol).collect()
+    counts = {r[pcol]: max(1, math.ceil(r["bytes"] / target_file_bytes)) for r in sizes}
+    schema = StructType([df.schema[pcol], StructField("__nfiles", IntegerType())])
+    plan = store.spark.createDataFrame(list(counts.items()), schema)
     data_cols = [c for c in df.columns]
-    bucketed = df.join(F.broadcast(plan.select(pcol, "__nfiles")), pcol, "left").withColumn(
+    bucketed = df.join(F.broadcast(plan), pcol, "left").withColumn(
         "__file", F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("__nfiles"))
     )
     version = store.new_version_folder(table)
-    out = bucketed.repartition(int(max(1, n_out)), pcol, "__file").drop("__nfiles", "__file")
+    out = bucketed.repartition(max(1, sum(counts.values())), pcol, "__file").drop("__nfiles", "__file")
     out.select(*data_cols).write.partitionBy(pcol).mode("errorifexists").parquet(version)
     store.adopt_partitions(table, version)
     after = _partition_bytes(store.read(table), pcol).agg(F.sum("files")).collect()[0][0] or 0
-    return {"files_before": int(before), "files_after": int(after)}
+    return {"files_before": sum(r["files"] for r in sizes), "files_after": int(after)}
 
 
 def rank_buckets(column: Column, boundaries: Sequence) -> Column:

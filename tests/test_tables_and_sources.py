@@ -92,6 +92,14 @@ def test_compaction_keeps_rows_and_cuts_files(spark, store):
     assert _files(after) < before and report["files_after"] == _files(after)
 
 
+def test_new_partitions_are_added_in_one_statement(spark, store, monkeypatch):
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kwargs: statements.append(text) or run(self, text, *args, **kwargs))
+    src = _raw_table(spark, store)
+    assert sum(" ADD PARTITION " in text for text in statements) == 1
+    assert store.read("raw").count() == src.count() and store.read("raw").select("load_date").distinct().count() == 3
+
+
 def test_clustering_keeps_rows_and_narrows_file_ranges(spark, store):
     src = _raw_table(spark, store)
 
