@@ -230,7 +230,7 @@ def run_gold_incremental_refresh(spark: SparkSession, source_dir: str, as_of: dt
     refresh = Refresh(spark, source_dir, as_of=as_of)
     store = refresh.store
     customers, products = refresh.customers(), refresh.products()
-    initial = C.build_sales_fact(C.empty(spark, C.SALES_SCHEMA), refresh.source("silver_orders"), customers, products, as_of)
+    initial = C.build_sales_fact(None, refresh.source("silver_orders"), customers, products, as_of)
     store.create("sales", C.SALES_SCHEMA, ["order_year"])
     store.replace_partitions("sales", initial)
     store.create("gold_profit", C.GOLD_SCHEMA, ["order_year"])

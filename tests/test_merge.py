@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.keys import assign_keys, number_rows
 from strata.operators.merge import OPEN_END, scd2_merge, upsert
+from strata.plans import curated as C
 
 DIM = "id string, name string, seg string, effective_date date, expiry_date date, current_flag boolean"
 D = dt.date
@@ -111,3 +112,33 @@ def test_keys_are_assigned_with_one_exchange_of_the_rows(spark, capsys):
     keyed.explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(__key_bucket" in line]
     assert exchanges and all("REPARTITION_BY_COL" in line for line in exchanges)
+
+
+def test_rows_are_not_joined_for_their_known_keys(spark, capsys):
+    rows = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    existing = spark.range(50).select(F.col("id").cast("int").alias("k"), (F.col("id") + 100).alias("sk"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many keys were known
+    try:
+        keyed = assign_keys(rows, existing, ["k"], "sk")
+        found = {r.k: r.sk for r in keyed.collect()}
+        keyed.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(set(found.values())) == 100 and all(found[k] == k + 100 for k in range(50))
+    assert "LeftOuter" not in capsys.readouterr().out
+
+
+def test_first_sales_fact_is_numbered_without_an_exchange(spark, capsys):
+    order = {"order_key": 1, "order_id": "o", "customer_id": "c", "product_id": "p", "quantity": 2, "discount": 0.5}
+    orders = spark.createDataFrame([tuple({**order, "row_id": n}.get(c) for c in C.ORDERS_SCHEMA.names) for n in (1, 1, None)], C.ORDERS_SCHEMA).repartition(3)
+    customers = spark.createDataFrame([("c", "Name", *[None] * 6, D(2020, 1, 1), OPEN_END, True)], C.DIM_CUSTOMER_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the dimensions were large
+    try:
+        sales = C.build_sales_fact(None, orders, customers, C.empty(spark, C.DIM_PRODUCT_SCHEMA), D(2021, 1, 1))
+        rows = sales.collect()
+        sales.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({r.sales_key for r in rows}) == 3 and {r.customer_name for r in rows} == {"Name"}
+    plan = capsys.readouterr().out
+    assert "__key_bucket" not in plan and "SortMergeJoin" not in plan

@@ -161,3 +161,16 @@ def test_lint(spark):
         ("r4", "unknown ruletype"),
         ("r5", "missing parameter"),
     ]
+
+
+def test_rows_stay_where_they_are_when_a_reference_is_looked_up(spark, capsys):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the reference were large
+    try:
+        tagged = tag_by_rules(rows, [q("k", "ref_integrity", params="known.k")], {"known": spark.createDataFrame([("a",), ("a",)], "k string")})
+        errors = {r.k: r[ERROR] for r in tagged.collect()}
+        tagged.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert errors == {"a": None, "b": "k missing reference", None: "k missing reference"}
+    assert "SortMergeJoin" not in capsys.readouterr().out
