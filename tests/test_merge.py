@@ -142,3 +142,12 @@ def test_first_sales_fact_is_numbered_without_an_exchange(spark, capsys):
     assert len({r.sales_key for r in rows}) == 3 and {r.customer_name for r in rows} == {"Name"}
     plan = capsys.readouterr().out
     assert "__key_bucket" not in plan and "SortMergeJoin" not in plan
+
+
+def test_upsert_moves_only_columns_of_the_target(spark, capsys):
+    target = spark.createDataFrame([(10, 1, "old")], "k bigint, row_id bigint, v string")
+    source = spark.createDataFrame([(1, "new", "x"), (2, "ins", "y")], "row_id bigint, v string, file_name string")
+    merged = upsert(target, source, ["row_id"], key_column="k")
+    assert {(r.row_id, r.v) for r in merged.collect()} == {(1, "new"), (2, "ins")}
+    merged.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Window" in line and "file_name" in line]
