@@ -13,6 +13,8 @@ A batch is written once: its audit row, keyed by (stream, batch id), makes a rep
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +27,9 @@ from strata.sinks.tables import TableStore
 from strata.streaming.files import STREAM_AUDIT_SCHEMA
 
 
-def batch_key() -> F.Column:
-    """row_id, or the load date for rows without one (those are kept one per load date)."""
-    return F.when(F.col("row_id").isNull(), F.col("load_date").cast("string"))
+#: A backlog is worked off in about so many batches: each rewrites the years that it touches, so their
+#: number must not grow with the backlog.
+BACKLOG_BATCHES = 4
 
 
 class UpsertBatchSink:
@@ -72,22 +74,24 @@ class UpsertBatchSink:
             if earlier:  # an attempt that stopped may have written them
                 rejected = rejected.exceptAll(self.store.read(self.quarantine).select(*rejected.columns))
             self.store.append(self.quarantine, rejected)
-            valid = tagged.filter(F.col(ERROR).isNull()).withColumn("__key", batch_key())
-            picked = C.pick_latest(valid, ["row_id", "__key"]).drop("__key", ERROR)
+            valid = tagged.filter(F.col(ERROR).isNull())
+            picked = C.pick_latest(valid.filter(F.col("row_id").isNotNull()), ["row_id"])
             current = self.store.read(self.target)
             applied = self.store.read(self.applied).filter(F.col("stream") == self.stream)
             newest = applied.groupBy("row_id").agg(F.max("ingestion_timestamp").alias("__applied_ts"))
             fresh = picked.join(newest, "row_id", "left").filter(F.col("__applied_ts").isNull() | (F.col("ingestion_timestamp") >= F.col("__applied_ts"))).drop("__applied_ts")
-            curated = C.curated_orders(fresh)
+            # of rows without row_id, one per load date
+            keyless = C.pick_latest(valid.filter(F.col("row_id").isNull()), ["load_date"])
+            curated = C.curated_orders(fresh.unionByName(keyless))
             # a row without row_id never matches; insert it only if an identical row is not
-            # already there, so replaying a crashed attempt adds nothing
-            rows = C.without_known_keyless(curated, current).persist()
+            # already there, so replaying a crashed attempt adds nothing. Rows are stored, as each
+            # write below would drop them from the cache.
+            rows = self.store.stage(C.without_known_keyless(curated, current), "upsert")
             years = C.affected_partitions(current, rows, ["row_id"], "order_year")
             merged = C.upsert(current.select(*C.ORDERS_SCHEMA.fieldNames()), rows, ["row_id"], key_column="order_key").filter(C.in_partitions("order_year", years))
             written = self.store.replace_partitions(self.target, merged, years).get["rows"] if years else 0
             n = rows.count()
             self.store.append(self.applied, rows.filter(F.col("row_id").isNotNull()).select(F.lit(self.stream).alias("stream"), "row_id", "ingestion_timestamp"))
-            rows.unpersist()
             tagged.unpersist()
         except Exception as exc:
             self._log(batch_id, "FAILED", start, 0, f"{type(exc).__name__}: {exc}")
@@ -104,9 +108,11 @@ def start_upsert_stream(
     trigger: str = "5 minutes",
     max_files_per_trigger: int = 64,
 ) -> StreamingQuery:
-    """Stream raw order Parquet files (oldest first) into the curated order table."""
-    schema = spark.read.parquet(source_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source_path)
+    """Stream raw order Parquet files (oldest first) into the curated order table. A batch has up to
+    ``max_files_per_trigger`` files, or more if the folder's files would make over ``BACKLOG_BATCHES``."""
+    delivered = spark.read.parquet(source_path)
+    files = max(max_files_per_trigger, math.ceil(len(delivered.inputFiles()) / BACKLOG_BATCHES))
+    stream = spark.readStream.schema(delivered.schema).option("maxFilesPerTrigger", str(files)).parquet(source_path)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

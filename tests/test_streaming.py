@@ -253,3 +253,18 @@ def test_stream_upsert_replay_after_crash_adds_nothing(spark, tmp_path):
     again = sorted((r.row_id or 0, r.order_key) for r in store.read("orders").collect())
     assert len(first) == 2 and again == first
     assert [r.row_id for r in store.read("order_quarantine").collect()] == [3]
+
+
+def test_stream_upsert_works_off_a_backlog_in_few_batches(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    store.create("orders", C.ORDERS_SCHEMA, ["order_year"])
+    dims = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
+    schema = "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, product_id string, quantity bigint, price double, discount double, profit double, ingestion_timestamp timestamp, source_file_name string, run_id string, sales_channel string, load_date date"
+    rows = [(n or None, "O1", "3/7/2024", None, "Air", "C1", "P1", 2, 1.0, 0.0, 0.5, dt.datetime(2024, 7, 10 + n), "f", "r", None, dt.date(2024, 7, 10 + n)) for n in range(8)]
+    folder = str(tmp_path / "raw")
+    spark.createDataFrame(rows, schema).repartition(1).write.partitionBy("load_date").parquet(folder)
+    sink = UpsertBatchSink(store, dims, dims, "up", "R")
+    start_upsert_stream(spark, folder, sink, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    batches = store.read("stream_audit").filter("status = 'SUCCESS'").collect()
+    assert len(batches) == 4 and sum(b.records_ingested for b in batches) == 8
+    assert store.read("orders").count() == 8
