@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import deduplicate
+from strata.operators.joins import broadcast_if_small
 from strata.operators.keys import assign_keys
 from strata.operators.quality import ERROR, tag_by_rules
 from strata.plans import curated as C
@@ -90,14 +91,22 @@ def release_quarantined_orders(refresh: Refresh, table: str = "order_quarantine"
 # --- withdrawn deliveries ----------------------------------------------------------------------
 
 
-def _of_lines(df: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    """Rows of ``df`` whose row_id is (``left_semi``) or is not (``left_anti``) among ``lines``."""
-    return df.alias("d").join(lines.alias("l"), F.col("d.row_id").eqNullSafe(F.col("l.row_id")), how)
+def _mark_lines(df: DataFrame, lines: DataFrame, wrong: Column) -> DataFrame:
+    """``df`` with ``__line``: whether the row's row_id is among ``lines``, the row_ids of all ``wrong`` rows.
+
+    Only rows that are not ``wrong`` themselves have to be looked up. As few lines have such rows, their
+    ids are found first, and the whole rows then stay where they are.
+    """
+    ids = df.filter(~wrong).select("row_id").distinct()
+    again = ids.alias("d").join(lines.alias("l"), F.col("d.row_id").eqNullSafe(F.col("l.row_id")), "left_semi")
+    again = broadcast_if_small(again.select(F.col("row_id").alias("__again"), F.lit(True).alias("__hit")))
+    marked = df.join(again, df["row_id"].eqNullSafe(again["__again"]), "left")
+    return marked.withColumn("__line", wrong | F.col("__hit").isNotNull()).drop("__again", "__hit")
 
 
-def _line_contents(before: DataFrame, curated: DataFrame, valid: DataFrame) -> DataFrame:
+def _line_contents(before: DataFrame, curated: DataFrame, valid: DataFrame, keys: DataFrame) -> DataFrame:
     """Order lines from their previous ``curated`` rows and ``valid`` deliveries, which win; each line
-    keeps the order_key that it has in ``before``."""
+    keeps the order_key that it has in ``before``, its present rows. ``keys`` has all order_keys in use."""
     names = C.ORDERS_SCHEMA.names
     known = before.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(F.min("order_key").alias("__key"), F.collect_set("order_key").alias("__keys"))
     rest = curated.select(*names).join(valid.select("row_id"), "row_id", "left_anti").join(known, "row_id", "left")
@@ -107,7 +116,7 @@ def _line_contents(before: DataFrame, curated: DataFrame, valid: DataFrame) -> D
     lost = first & F.col("__key").isNotNull() & ~F.array_contains("__keys", F.col("order_key"))
     keyed = keyed.withColumn("order_key", F.when(lost, F.col("__key")).otherwise(F.col("order_key")))
     # keys of previous curated rows may come back: new keys lie above them, too
-    used = before.select("row_id", "order_key").unionByName(curated.select(F.lit(None).cast("long").alias("row_id"), "order_key"))
+    used = keys.select("row_id", "order_key").unionByName(curated.select(F.lit(None).cast("long").alias("row_id"), "order_key"))
     delivered = assign_keys(C.curated_orders(valid), used, ["row_id"], "order_key")
     return keyed.select(*names).unionByName(keyless.select(*names)).unionByName(delivered.select(*names))
 
@@ -123,22 +132,28 @@ def withdraw_order_deliveries(refresh: Refresh, first: dt.date, last: dt.date) -
     wrong = F.coalesce(F.col("load_date").between(F.lit(first), F.lit(last)), F.lit(False))
     deliveries, curated = refresh.source("bronze_orders"), refresh.source("silver_orders")
     lines = deliveries.filter(wrong).select("row_id").union(curated.filter(wrong).select("row_id")).distinct()
-    latest = C.latest_orders(_of_lines(deliveries.filter(~wrong), lines, "left_semi"))
+
+    def left(df: DataFrame) -> DataFrame:
+        return _mark_lines(df, lines, wrong).filter(F.col("__line") & ~wrong).drop("__line")
+
+    latest = C.latest_orders(left(deliveries))
     valid = C.tag_orders(latest, refresh.products(), refresh.customers(), refresh.rules["orders"]).filter(F.col(ERROR).isNull()).drop(ERROR)
     valid = refresh.stage("fallback_orders", valid)
-    contents = refresh.stage("withdrawal", _line_contents(before, _of_lines(curated.filter(~wrong), lines, "left_semi"), valid))
+    marked = _mark_lines(before, lines, wrong)
+    present = refresh.stage("withdrawn_lines", marked.filter("__line").select(*C.ORDERS_SCHEMA.names))
+    contents = refresh.stage("withdrawal", _line_contents(present, left(curated), valid, before))
 
     def rows(df: DataFrame, name: str) -> DataFrame:
         return df.select("order_key", F.struct(*C.ORDERS_SCHEMA.names).alias(name))
 
-    both = rows(_of_lines(before, lines, "left_semi"), "old").join(rows(contents, "new"), "order_key", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    both = rows(present, "old").join(rows(contents, "new"), "order_key", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     gone = F.col("new").isNull()
     found = both.agg(F.count_if(~gone).alias("changed"), F.count_if(gone).alias("removed"), F.collect_set("old.order_year").alias("a"), F.collect_set("new.order_year").alias("b")).first()
     years = sorted({*found["a"], *found["b"]})
     with refresh.audit.step(refresh.run_id, "withdrawn deliveries: removed lines", "orders") as removed:
         with refresh.audit.step(refresh.run_id, "withdrawn deliveries: changed lines", "orders") as changed:
             if years:
-                after = _of_lines(before, lines, "left_anti").select(*C.ORDERS_SCHEMA.names).unionByName(contents.select(*C.ORDERS_SCHEMA.names))
+                after = marked.filter("NOT __line").select(*C.ORDERS_SCHEMA.names).unionByName(contents.select(*C.ORDERS_SCHEMA.names))
                 refresh.store.replace_partitions("orders", after.filter(C.in_partitions("order_year", years)), years)
             changed["rows"] = found["changed"]
         removed["rows"] = found["removed"]

@@ -68,6 +68,22 @@ def test_withdrawn_deliveries_leave_what_the_others_say(spark, folder):
     assert sorted(map(str, before)) == sorted(map(str, again.collect()))
 
 
+def test_lines_are_marked_without_moving_their_rows(spark, capsys):
+    day, other = dt.date(2026, 11, 5), dt.date(2026, 10, 5)
+    rows = spark.createDataFrame([(1, day, "a"), (1, other, "b"), (2, other, "c"), (None, day, "d"), (None, other, "e"), (3, None, "f")], "row_id long, load_date date, v string")
+    wrong = F.coalesce(F.col("load_date") == F.lit(day), F.lit(False))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        marked = corrections._mark_lines(rows, rows.filter(wrong).select("row_id").distinct(), wrong)
+        found = {r.v for r in marked.filter("__line").collect()}
+        marked.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {"a", "b", "d", "e"} and marked.count() == 6
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_quarantined_orders_are_released_once(spark, sf0001):
     early = {n: Refresh(spark, sf0001).source(n).filter(F.col("load_date") <= F.lit(dt.date(2025, 12, 31))) for n in ("bronze_orders", "bronze_customers", "bronze_products")}
     rejected = Refresh(spark, sf0001, sources=early).tagged_orders().filter(F.col(ERROR).isNotNull())
