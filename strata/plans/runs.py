@@ -189,35 +189,29 @@ def partition_fingerprints(df: DataFrame, partition_column: str) -> DataFrame:
     return df.groupBy(partition_column).agg(F.count(F.lit(1)).alias("__n"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2"))
 
 
-def changed_partitions(before: DataFrame, after: DataFrame, partition_column: str) -> list:
-    """Partition values where the two versions of a table differ as multisets of rows, found by
-    comparing per-partition fingerprints (one row per partition on each side)."""
-    old = partition_fingerprints(before, partition_column).alias("o")
-    new = partition_fingerprints(after, partition_column).alias("n")
-    joined = old.join(new, old[partition_column].eqNullSafe(new[partition_column]), "full")
-    same = F.lit(True)
-    for c in ("__n", "__h1", "__h2"):
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-    key = F.coalesce(F.col(f"o.{partition_column}"), F.col(f"n.{partition_column}"))
-    return [r[0] for r in joined.filter(~same).select(key).collect()]
+def partition_marks(df: DataFrame, partition_column: str) -> dict:
+    """The ``partition_fingerprints`` by partition value. Two versions of a table differ as multisets of
+    rows in the partitions whose marks differ."""
+    return {r[0]: tuple(r)[1:] for r in partition_fingerprints(df, partition_column).collect()}  # one row per partition
 
 
 def refresh_gold_incrementally(refresh: Refresh, orders: DataFrame) -> list:
     """Upsert ``orders`` into the sales fact and recompute only the gold years that changed.
 
     The years to compare are those the upsert can touch; within them the old and new sales are diffed, so a year whose rows came back
-    identical is left alone. Returns the recomputed years."""
+    identical is left alone. The new sales are compared as written: the upsert runs once. Returns the recomputed years."""
     store = refresh.store
     customers, products = refresh.customers(), refresh.products()
     before = refresh.table("sales")
     touched = C.touched_sales_years(before, orders)
     after = C.build_sales_fact(before, orders, customers, products, refresh.as_of)
-    scoped_before = before.filter(C.in_partitions("order_year", touched))
-    scoped_after = after.filter(C.in_partitions("order_year", touched))
-    years = changed_partitions(scoped_before, scoped_after, "order_year")
+    in_touched = C.in_partitions("order_year", touched)
+    old = partition_marks(before.filter(in_touched), "order_year")
     with refresh.audit.step(refresh.run_id, "orders", "sales") as rec:
-        rec["rows"] = store.replace_partitions("sales", scoped_after, touched).get["rows"]
+        rec["rows"] = store.replace_partitions("sales", after.filter(in_touched), touched).get["rows"]
     sales = refresh.table("sales")
+    new = partition_marks(sales.filter(in_touched), "order_year")
+    years = [year for year in old.keys() | new.keys() if old.get(year) != new.get(year)]
     with refresh.audit.step(refresh.run_id, "sales", "gold_profit") as rec:
         recomputed = C.gold_profit(sales.filter(C.in_partitions("order_year", years)))
         rec["rows"] = store.replace_partitions("gold_profit", recomputed, years).get["rows"]

@@ -1,13 +1,14 @@
 """Resuming a stopped refresh, and the stepwise replay agreeing with the set-based one."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.quality import ERROR
 from strata.plans import curated as C
-from strata.plans import replays
+from strata.plans import replays, runs
 from strata.plans.history import customer_history, product_history
 from strata.plans.layers import Refresh
 from strata.plans.runs import run_gold_incremental_refresh, run_gold_profit
@@ -103,6 +104,32 @@ def test_sales_refreshed_again_add_no_lines(spark, odd):
     assert sales.count() == orders.count() == sales.select("sales_key").distinct().count()
 
 
+def test_incremental_gold_compares_sales_as_written(spark, monkeypatch, capsys):
+    def orders(quantity):
+        order = {"order_id": "o", "customer_id": "c", "product_id": "p", "discount": 0.5, "profit": Decimal(3)}
+        lines = [{**order, "order_key": n, "row_id": n, "order_year": 2020 + n, "quantity": quantity if n == 2 else 1} for n in (1, 2)]
+        return spark.createDataFrame([tuple(line.get(c) for c in C.ORDERS_SCHEMA.names) for line in lines], C.ORDERS_SCHEMA)
+
+    refresh = Refresh(spark, "no sources")
+    for table, schema in (("dim_customer", C.DIM_CUSTOMER_SCHEMA), ("dim_product", C.DIM_PRODUCT_SCHEMA)):
+        refresh.store.create(table, schema)
+        refresh.audit.log(refresh.run_id, "source", table, "SUCCESS", None, None)
+    refresh.write_table("sales", C.build_sales_fact(None, orders(1), refresh.customers(), refresh.products(), refresh.as_of), "orders", partition_by=["order_year"])
+    refresh.write_table("gold_profit", C.gold_profit(refresh.table("sales")), "sales", partition_by=["order_year"])
+    compare, plans = runs.partition_fingerprints, []
+
+    def spy(df, column):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return compare(df, column)
+
+    monkeypatch.setattr(runs, "partition_fingerprints", spy)
+    assert runs.refresh_gold_incrementally(refresh, orders(5)) == [2022]
+    assert len(plans) == 2 and not [p for p in plans if "Window" in p or "Join" in p]
+    assert sorted(r.quantity for r in refresh.table("sales").collect()) == [1, 5]
+
+
 def test_incremental_gold_equals_full_gold(spark, odd):
     def rows(gold):
         return sorted(map(str, gold.select(*C.GOLD_SCHEMA.fieldNames()).collect()))
