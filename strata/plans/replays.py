@@ -110,7 +110,8 @@ def replay_orders(refresh: Refresh, **steps) -> DataFrame:
     source = "bronze_orders"
     products, customers = refresh.products(), refresh.customers()
     with refresh.audit.failures(refresh.run_id, source, "orders"):
-        tagged = refresh.stage("orders", C.tag_orders(refresh.source(source), products, customers))
+        raw = refresh.source(source)
+        tagged = refresh.stage("orders", C.tag_orders(raw, products, customers, among=raw))
         applicable = refresh.stage("applicable", applicable_rows(tagged))
 
     def apply(first: dt.date, last: dt.date) -> None:

@@ -60,3 +60,20 @@ def test_windows_are_partitioned(tables):
             if "Window [" in line:
                 assert "windowspecdefinition(" in line and "specifiedwindowframe" in line.lower() or "row_number" in line
                 assert "SinglePartition" not in line
+
+
+def test_lines_keep_their_keys_without_moving_to_them(spark, capsys):
+    names = C.ORDERS_SCHEMA.fieldNames()
+
+    def lines(*given):
+        return spark.createDataFrame([tuple({"row_id": r, "order_key": k, "quantity": n}.get(c) for c in names) for r, k, n in given], C.ORDERS_SCHEMA)
+
+    current = lines((1, 7, 0), (1, 5, 0), (2, 9, 0), (None, 3, 0))
+    latest = lines((1, None, 1), (4, None, 1), (5, None, 1), (None, None, 1)).drop("order_key")
+    rows = C.upsert_with_known_keys(current, C.with_known_keys(latest, current).localCheckpoint())
+    got = {(r.row_id, r.quantity): r.order_key for r in rows.collect()}
+    assert rows.count() == 6 and len(set(got.values())) == 6
+    assert (got[1, 1], got[2, 0], got[None, 0]) == (5, 9, 3)
+    assert min(got[4, 1], got[5, 1], got[None, 1]) > 9
+    rows.explain()
+    assert "Window" not in capsys.readouterr().out

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.operators.lint import lint_rules
 from strata.operators.quality import ERROR, StaleDataError, enforce_freshness, freshness, tag_by_rules, validate
 from strata.operators.rules import Rule
@@ -174,3 +175,21 @@ def test_rows_stay_where_they_are_when_a_reference_is_looked_up(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert errors == {"a": None, "b": "k missing reference", None: "k missing reference"}
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_rows_stay_where_they_are_when_a_reference_is_too_large_to_send(spark, capsys, monkeypatch):
+    few = joins.fits_broadcast
+    monkeypatch.setattr(joins, "fits_broadcast", lambda lookup, max_rows: few(lookup, 2))
+    raw = spark.createDataFrame([("a", 1), ("x", 1), ("x", 2), ("b", 2), (None, 3), ("gone", 4)], "k string, n int")
+    known = spark.createDataFrame([("a",), ("b",), ("c",), ("c",), (None,)], "k string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = tag_by_rules(raw.filter("n < 4"), [q("n", "min", "2"), q("k", "ref_integrity", params="known.k")], {"known": known}, among=raw)
+        errors = sorted((r.k or "", r.n, r[ERROR]) for r in tagged.collect())
+        tagged.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    missing, low = "k missing reference", "n below minimum"
+    assert errors == [("", 3, missing), ("a", 1, low), ("b", 2, None), ("x", 1, low), ("x", 2, missing)]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "LeftOuter, BuildRight" in plan and not any("SortMergeJoin" in line and "LeftOuter" in line for line in plan.splitlines())
