@@ -6,8 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.plans import ingest
+from strata.session import new_run_dir
 from strata.sinks import layout
 from strata.sinks.audit import AuditLog
 from strata.sinks.export import export_csv, read_csv_export
@@ -238,3 +240,13 @@ def test_numbers_are_kept_without_reading_each_again(spark, tmp_path, capsys):
     rows.explain("extended")
     exact = [line for line in capsys.readouterr().out.splitlines() if "numbers.json" in line and "texts.json" not in line]
     assert exact
+
+
+def test_appended_rows_are_dealt_out_by_partition(spark):
+    store = TableStore(spark, new_run_dir(spark, "by-partition"))
+    store.create("lines", StructType.fromDDL("n bigint, day int"), ["day"])
+    rows = spark.range(0, 600, 1, 6).select(F.col("id").alias("n"), (F.col("id") % 5).cast("int").alias("day"))
+    assert store.append("lines", rows, by_partition=True).get["rows"] == 600
+    assert sorted(map(tuple, store.read("lines").collect())) == [(n, n % 5) for n in range(600)]
+    # one task has all rows of so small a partition, where each of the six wrote a file of its own
+    assert store.read("lines").select(F.input_file_name()).distinct().count() == 5
